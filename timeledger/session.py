@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app: str = "timeledger", shuffle_partitions: int = 8, checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are written for."""
     b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    b = b.config("spark.ui.showConsoleProgress", "false")
     b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)

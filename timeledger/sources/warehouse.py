@@ -40,7 +40,8 @@ class Warehouse:
         return p.getFileSystem(conf).exists(p)
 
     def has(self, table: str) -> bool:
-        return self._fs_exists(f"{self.path(table)}/_SUCCESS")
+        """True once a write of ``table`` has committed (partitions appear only at commit)."""
+        return self._fs_exists(self.path(table))
 
     def read(self, table: str) -> DataFrame | None:
         if not self.has(table):
