@@ -267,6 +267,52 @@ def seed_report_versions(spark: SparkSession, folder: str) -> DataFrame:
     return _seed_report_versions(spark, read_lookup(spark, folder, "report_schemas"))
 
 
+# ------------------------------------------------------------------- streaming
+
+def stream_landing_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the timesheet feed into a landing table, each line once."""
+    from timeledger.streaming.landing import feed_stream, land_deduplicated
+
+    configure(spark)
+    root = scratch_path(spark, "landing")
+    land_deduplicated(spark, feed_stream(spark, folder, "work"), f"{root}/work_feed", f"{root}/_streams/work_feed")
+    return spark.read.parquet(f"{root}/work_feed").select("line_id", "batch_id", "date", "pesel", "project_name", "hours_worked")
+
+
+def _streamed(spark: SparkSession, folder: str) -> str:
+    from timeledger.streaming.ingest import stream_ingest
+
+    key = ("stream", spark.sparkContext.applicationId, os.path.abspath(folder))
+    if key not in _STREAMS:
+        configure(spark)
+        root = scratch_path(spark, "stream")
+        stream_ingest(spark, folder, root)
+        _STREAMS[key] = root
+    return _STREAMS[key]
+
+
+_STREAMS: dict[tuple, str] = {}
+
+
+def stream_ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
+    from timeledger.sources.warehouse import Warehouse
+
+    root = _streamed(spark, folder)
+    return Warehouse(spark, root).read("ingest_status").select("batch_id", "feed", "outcome", "rule", "offenders", "rows_added")
+
+
+def stream_project_month_hours(spark: SparkSession, folder: str) -> DataFrame:
+    from timeledger.streaming.ingest import read_project_month_hours
+
+    return read_project_month_hours(spark, _streamed(spark, folder))
+
+
+def stream_refusal_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from timeledger.streaming.ingest import read_alerts
+
+    return read_alerts(spark, _streamed(spark, folder))
+
+
 # ---------------------------------------------------------------------- reports
 
 def active_projects(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:

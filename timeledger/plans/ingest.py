@@ -202,7 +202,7 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
     for feed in FEEDS:
         offenders[feed] = ws.save(f"offenders_{feed}", feed_offenders(st, feed, rules_for(feed, options.start_policy)))
         gates[feed] = ws.save(f"gate_{feed}", gate(order, offenders[feed], feed))
-        ok[feed] = ws.save(f"ok_{feed}", _ok_after(gates[feed], prior))
+        ok[feed] = _ok_after(gates[feed], prior)
         prior = ok[feed]
         table = TABLE_OF[feed]
         if feed == "client":
@@ -219,14 +219,14 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
             cols = MONTH_WORK_COLUMNS
         new[table] = ws.save(f"new_{table}", rows)
         if feed != "work":
-            setattr(st, table, ws.save(f"state_{table}", _append(old[table], new[table], cols)))
+            state = _append(old[table], new[table], cols)
+            setattr(st, table, state if old[table] is None else ws.save(f"state_{table}", state))
 
     all_gates = gates["client"]
     all_offenders = offenders["client"]
     for feed in FEEDS[1:]:
         all_gates = all_gates.unionByName(gates[feed])
         all_offenders = all_offenders.unionByName(offenders[feed])
-    all_gates = ws.save("gates", all_gates)
 
     status = ws.save("status", _status(order, gates, ok, new))
     ctx = order.select("batch_id", "run_at", "run_user", "run_host")

@@ -25,6 +25,7 @@ TYPED = {
     "employees": EMPLOYEES_COLUMNS,
     "month_work": MONTH_WORK_COLUMNS,
 }
+STATUS_COLUMNS = ("batch_id", "feed", "outcome", "rule", "offenders", "rows_added")
 WRITE_ORDER = ("clients", "projects", "employees", "month_work", "error_log", "error_details", "load_log", "load_details", "ingest_status")
 
 
@@ -46,7 +47,7 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
             rows = wh.read(table)
             existing[table] = None if rows is None else rows.join(done_ids, "batch_id", "left_semi")
     if manifest.isEmpty():
-        return done
+        return done.select(*STATUS_COLUMNS)
     ws = Workspace(spark, f"{wh.root}/_runs/{spark.sparkContext.applicationId}", name="run")
     result = plan_ingest(Landing(manifest, landing.departments, landing.feeds), ws, existing, options)
     outputs = {t: result.new_rows[t].select(*cols) for t, cols in TYPED.items()}
@@ -59,7 +60,7 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
         if stop_after == table:
             raise IngestStopped(f"stopped after writing {table}")
     ws.remove()
-    return wh.read("ingest_status")
+    return wh.read("ingest_status").select(*STATUS_COLUMNS)
 
 
 def warehouse_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeledger.functions.emails import is_valid_email
+from timeledger.operators.broadcast import checked_broadcast
 from timeledger.operators.lookup import lookup_index, resolve_references
 from timeledger.operators.rules import repeated_groups, repeated_lines, require_rows, single_value
 from timeledger.plans.lines import value_col
@@ -86,7 +87,7 @@ def all_missing_values(st: RunState) -> DataFrame:
 def _ambiguous(st: RunState, feed: str, column: str, table: str) -> DataFrame:
     lines = st.lines[feed]
     refs = resolve_references(lines, column, st.index(table, column)).filter(F.col("matches") >= 2)
-    hits = lines.join(refs.select("batch_id", column, "matches"), ["batch_id", column])
+    hits = lines.join(checked_broadcast(refs.select("batch_id", column, "matches")), ["batch_id", column])
     return hits.select(
         F.lit(feed).alias("feed"), "batch_id", "line_id", F.lit(column).alias("column_name"),
         F.col(column).alias("value"), F.col("matches").cast("long").alias("matches"),
@@ -108,7 +109,7 @@ def ambiguous_lookups(st: RunState) -> DataFrame:
 def _unknown(st: RunState, feed: str, column: str, table: str) -> DataFrame:
     lines = st.lines[feed]
     refs = resolve_references(lines, column, st.index(table, column)).filter(F.col("matches") == 0)
-    return lines.join(refs.select("batch_id", column), ["batch_id", column], "left_semi")
+    return lines.join(checked_broadcast(refs.select("batch_id", column)), ["batch_id", column], "left_semi")
 
 
 # ---------------------------------------------------------------- client rules
