@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 NUMBER_TYPE = "decimal(12,4)"
 _MAX_ABS = "99999999.9999"
-_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _count(s: Column, ch: str) -> Column:
