@@ -16,23 +16,20 @@ from pyspark.sql import functions as F
 _LOW_BITS = 33
 
 
-def assign_dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "id", start: int | Column = 1, partitions: int | None = None, materialize: bool = False) -> DataFrame:
-    """Add ``id_col`` = ``start`` + rank of the row in ``order``.
-
-    ``order`` must be unique per row. Then every recomputation of a partition
-    sorts the same rows into the same positions, so a retried task cannot
-    renumber rows; the range shuffle is shared by both uses of the tagged rows
-    within one job. ``materialize`` additionally checkpoints the tagged rows
-    (reliably, under the checkpoint folder) when the result feeds several jobs.
+def assign_dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "id", start: int | Column = 1, partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` = ``start`` + rank of the row in ``order`` (unique per row).
+
+    The tagged rows are checkpointed (reliably, under the checkpoint folder)
+    before they are counted: the per-partition counts and the positions must
+    come from one and the same range partitioning, and two separately planned
+    range shuffles may sample different bounds.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # monotonically_increasing_id = partition index << 33 | position in the partition;
     # it is evaluated right after the sort, so positions follow the order.
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    if materialize:
-        tagged = tagged.checkpoint(eager=True)
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOW_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     )
