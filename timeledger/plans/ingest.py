@@ -78,9 +78,9 @@ def _max_id(df: DataFrame | None) -> int:
     return df.agg(F.max("id")).first()[0] or 0
 
 
-def _with_ids(new: DataFrame, existing: DataFrame | None, columns) -> DataFrame:
+def _with_ids(new: DataFrame, existing: DataFrame | None, columns, materialize) -> DataFrame:
     start = _max_id(existing) + 1
-    return assign_dense_ids(new, ["first_seq", "line_id"], start=start).select(*columns, "first_seq", "line_id")
+    return assign_dense_ids(new, ["first_seq", "line_id"], start=start, materialize=materialize).select(*columns, "first_seq", "line_id")
 
 
 def _existing_state(existing: dict[str, DataFrame] | None, table: str) -> DataFrame | None:
@@ -98,7 +98,7 @@ def _append(existing: DataFrame | None, new: DataFrame, columns) -> DataFrame:
     return new.select(*cols) if existing is None else existing.select(*cols).unionByName(new.select(*cols))
 
 
-def new_clients(lines: DataFrame, ok: DataFrame, existing: DataFrame | None) -> DataFrame:
+def new_clients(lines: DataFrame, ok: DataFrame, existing: DataFrame | None, materialize) -> DataFrame:
     rows = _accepted(lines, ok).select(
         "client_name", "street", "address", "city", "postal_code",
         F.col(value_col("vat_rate_percent")).alias("vat_rate_percent"), "phone", "email", "nip", "batch_id",
@@ -107,10 +107,10 @@ def new_clients(lines: DataFrame, ok: DataFrame, existing: DataFrame | None) ->
     first = first_occurrences(rows, KEYS["clients"], ["first_seq", "line_id"])
     if existing is not None:
         first = not_yet_loaded(first, existing, KEYS["clients"])
-    return _with_ids(first, existing, CLIENTS_COLUMNS)
+    return _with_ids(first, existing, CLIENTS_COLUMNS, materialize)
 
 
-def new_projects(lines: DataFrame, ok: DataFrame, clients: DataFrame, existing: DataFrame | None) -> DataFrame:
+def new_projects(lines: DataFrame, ok: DataFrame, clients: DataFrame, existing: DataFrame | None, materialize) -> DataFrame:
     owners = clients.select("client_name", F.col("id").alias("client_id"), F.col("first_seq").alias("_cseq"))
     blank = F.col("description").isNull() | F.col("description").rlike(r"^\s*\z")
     rows = (
@@ -124,10 +124,10 @@ def new_projects(lines: DataFrame, ok: DataFrame, clients: DataFrame, existing:
     first = first_occurrences(rows, KEYS["projects"], ["first_seq", "line_id"])
     if existing is not None:
         first = not_yet_loaded(first, existing, KEYS["projects"])
-    return _with_ids(first, existing, PROJECTS_COLUMNS)
+    return _with_ids(first, existing, PROJECTS_COLUMNS, materialize)
 
 
-def new_employees(lines: DataFrame, ok: DataFrame, departments: DataFrame, existing: DataFrame | None) -> DataFrame:
+def new_employees(lines: DataFrame, ok: DataFrame, departments: DataFrame, existing: DataFrame | None, materialize) -> DataFrame:
     depts = F.broadcast(departments.groupBy(F.col("name").alias("department")).agg(F.min("id").alias("department_id")))
     rows = _accepted(lines, ok).join(depts, "department").select(
         "first_name", "last_name", "email", "phone_number", "pesel", "department_id", "position",
@@ -138,7 +138,7 @@ def new_employees(lines: DataFrame, ok: DataFrame, departments: DataFrame, exist
     first = first_occurrences(rows, KEYS["employees"], ["first_seq", "line_id"])
     if existing is not None:
         first = not_yet_loaded(first, existing, KEYS["employees"])
-    return _with_ids(first, existing, EMPLOYEES_COLUMNS)
+    return _with_ids(first, existing, EMPLOYEES_COLUMNS, materialize)
 
 
 def resolved_work(lines: DataFrame, ok: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def resolved_work(lines: DataFrame, ok: DataFrame, employees: DataFrame, project
     )
 
 
-def new_month_work(lines, ok, employees, projects, existing: DataFrame | None) -> DataFrame:
+def new_month_work(lines, ok, employees, projects, existing: DataFrame | None, materialize) -> DataFrame:
     rows = resolved_work(lines, ok, employees, projects)
     first = first_occurrences(rows, KEYS["month_work"], ["first_seq", "line_id"])
     if existing is not None:
@@ -167,7 +167,7 @@ def new_month_work(lines, ok, employees, projects, existing: DataFrame | None) -
         months = first.select(F.date_format("date", "yyyyMM").alias("month")).distinct()
         touched = existing.withColumn("month", F.date_format("date", "yyyyMM")).join(months, "month", "left_semi")
         first = not_yet_loaded(first, touched, KEYS["month_work"])
-    return _with_ids(first, existing, MONTH_WORK_COLUMNS)
+    return _with_ids(first, existing, MONTH_WORK_COLUMNS, materialize)
 
 
 def _ok_after(gate_df: DataFrame, prior_ok: DataFrame | None) -> DataFrame:
@@ -189,8 +189,12 @@ DISTINCT_LABELS = {
 }
 
 
-def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame] | None = None, options: IngestOptions | None = None) -> IngestResult:
-    """Validate and load every batch of ``landing.manifest``; write stages to ``ws``."""
+def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame] | None = None, options: IngestOptions | None = None, keep_outputs: bool = True) -> IngestResult:
+    """Validate and load every batch of ``landing.manifest``; write stages to ``ws``.
+
+    With ``keep_outputs`` the status and audit tables are written to ``ws``
+    too; without, they stay lazy for a caller that writes them elsewhere.
+    """
     options = options or IngestOptions()
     order = ws.save("order", run_order(landing.manifest))
     lines = {f: ws.save(f"lines_{f}", parsed_lines(landing.feeds[f], f, order, options.number_mode)) for f in FEEDS}
@@ -205,19 +209,20 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
         ok[feed] = _ok_after(gates[feed], prior)
         prior = ok[feed]
         table = TABLE_OF[feed]
+        tag = lambda df, t=table: ws.save(f"numbered_{t}", df)
         if feed == "client":
-            rows = new_clients(lines[feed], ok[feed], old[table])
+            rows = new_clients(lines[feed], ok[feed], old[table], tag)
             cols = CLIENTS_COLUMNS
         elif feed == "project":
-            rows = new_projects(lines[feed], ok[feed], st.clients, old[table])
+            rows = new_projects(lines[feed], ok[feed], st.clients, old[table], tag)
             cols = PROJECTS_COLUMNS
         elif feed == "employee":
-            rows = new_employees(lines[feed], ok[feed], landing.departments, old[table])
+            rows = new_employees(lines[feed], ok[feed], landing.departments, old[table], tag)
             cols = EMPLOYEES_COLUMNS
         else:
-            rows = new_month_work(lines[feed], ok[feed], st.employees, st.projects, old[table])
+            rows = new_month_work(lines[feed], ok[feed], st.employees, st.projects, old[table], tag)
             cols = MONTH_WORK_COLUMNS
-        new[table] = ws.save(f"new_{table}", rows)
+        new[table] = rows
         if feed != "work":
             state = _append(old[table], new[table], cols)
             setattr(st, table, state if old[table] is None else ws.save(f"state_{table}", state))
@@ -228,12 +233,13 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
         all_gates = all_gates.unionByName(gates[feed])
         all_offenders = all_offenders.unionByName(offenders[feed])
 
+    keep = (lambda name, df: ws.save(name, df)) if keep_outputs else (lambda name, df: df)
     status = ws.save("status", _status(order, gates, ok, new))
     ctx = order.select("batch_id", "run_at", "run_user", "run_host")
-    error_log = ws.save("error_log", _error_log(status, ctx))
-    error_details = ws.save("error_details", _error_details(all_offenders, error_log))
-    load_log = ws.save("load_log", _load_log(status, new, ctx))
-    load_details = ws.save("load_details", _load_details(new, load_log))
+    error_log = keep("error_log", _error_log(status, ctx))
+    error_details = keep("error_details", _error_details(all_offenders, error_log))
+    load_log = keep("load_log", _load_log(status, new, ctx))
+    load_details = keep("load_details", _load_details(new, load_log))
     tables = {
         "clients": st.clients,
         "projects": st.projects,

@@ -25,6 +25,10 @@ PARTITIONS = {
 }
 
 
+# Tables with at most a few rows per batch and feed.
+SMALL = {"error_log", "load_log", "ingest_status"}
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,6 +57,9 @@ class Warehouse:
         """Replace the partitions of the batches present in ``df``."""
         if table == "month_work":
             df = df.withColumn("month", F.date_format("date", "yyyyMM"))
+        elif table in SMALL:
+            # A handful of rows per batch: one file per batch partition.
+            df = df.repartition("batch_id")
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
