@@ -14,12 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from timeledger.schemas import FEED_SPECS, LOOKUPS
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` (``<table>.parquet`` or ``<table>-*.parquet``) landing in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
+    """Stream the files of ``table`` landing in ``folder``.
+
+    A table is either a folder ``<table>.parquet/`` of part files, or files
+    ``<table>.parquet`` / ``<table>-*.parquet`` directly in ``folder``.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    as_folder = f"{folder.rstrip('/')}/{table}.parquet"
+    if _is_dir(spark, as_folder):
+        return reader.parquet(as_folder)
+    return reader.option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}").parquet(folder)
 
 
 def feed_stream(spark: SparkSession, folder: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
