@@ -10,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeledger.operators.ids import assign_dense_ids
 from timeledger.plans.lines import value_col, with_parsed
 
 
 def typed_tables(employee_lines: DataFrame, project_lines: DataFrame, work_lines: DataFrame) -> dict[str, DataFrame]:
-    """employees, projects and month_work from text lines of one clean delivery."""
-    emp = with_parsed(employee_lines, "employee").select(
-        "pesel", "first_name", "last_name", "position", "email",
-        F.col(value_col("salary_per_hour")).alias("salary_per_hour"), "line_id",
+    """employees, projects and month_work from text lines of one clean delivery.
+
+    Each line is delivered once, so its ``line_id`` serves as the record id.
+    """
+    employees = with_parsed(employee_lines, "employee").select(
+        F.col("line_id").alias("id"), "pesel", "first_name", "last_name", "position", "email",
+        F.col(value_col("salary_per_hour")).alias("salary_per_hour"),
     )
-    employees = assign_dense_ids(emp, ["line_id"]).drop("line_id")
-    prj = with_parsed(project_lines, "project").select(
-        "project_name", "client_name",
-        F.col(value_col("start_date")).alias("start_date"), F.col(value_col("end_date")).alias("end_date"), "line_id",
+    projects = with_parsed(project_lines, "project").select(
+        F.col("line_id").alias("id"), "project_name", "client_name",
+        F.col(value_col("start_date")).alias("start_date"), F.col(value_col("end_date")).alias("end_date"),
     )
-    projects = assign_dense_ids(prj, ["line_id"]).drop("line_id")
     work = with_parsed(work_lines, "work").select(
         "pesel", "project_name", F.col(value_col("date")).alias("date"),
         F.col(value_col("hours_worked")).alias("hours_worked"),
