@@ -103,6 +103,7 @@ class Loop:
         self.clients, self.projects, self.employees, self.work = [], [], [], []
         self.work_keys = set()
         self.status, self.errors, self.loads = [], [], []
+        self.dropped = {}
 
     # ---------------------------------------------------------------- rules
     def rules(self, feed, b, rows):
@@ -240,6 +241,7 @@ class Loop:
                         project_name=r["project_name"], date=day, hours_worked=py_number(r["hours_worked"]), batch_id=bid,
                     ))
                     added.append((day.isoformat(), r["pesel"]))
+            self.dropped[bid] = dropped
         return added
 
     def run(self):

@@ -65,3 +65,9 @@ def test_ids_are_dense_in_load_order(both):
     for name, rows in (("clients", loop.clients), ("projects", loop.projects), ("employees", loop.employees), ("month_work", loop.work)):
         ids = [r.id for r in run.tables[name].select("id").collect()]
         assert sorted(ids) == list(range(1, len(rows) + 1)), name
+
+
+def test_dropped_timesheet_lines_match(both):
+    run, loop, _ = both
+    got = {r.batch_id: r.dropped_lines for r in run.extra["dropped_work_lines"].collect()}
+    assert got == loop.dropped

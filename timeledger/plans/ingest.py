@@ -240,6 +240,7 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
     error_details = keep("error_details", _error_details(all_offenders, error_log))
     load_log = keep("load_log", _load_log(status, new, ctx))
     load_details = keep("load_details", _load_details(new, load_log))
+    dropped = keep("dropped_work_lines", _dropped_work_lines(st, ok["work"]))
     tables = {
         "clients": st.clients,
         "projects": st.projects,
@@ -249,6 +250,17 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
     return IngestResult(
         state=st, gates=all_gates, offenders=all_offenders, status=status, new_rows=new, tables=tables,
         error_log=error_log, error_details=error_details, load_log=load_log, load_details=load_details, workspace=ws,
+        extra={"dropped_work_lines": dropped},
+    )
+
+
+def _dropped_work_lines(st: RunState, loaded_work: DataFrame) -> DataFrame:
+    """Per loaded timesheet file: lines dropped because no employee had their pesel."""
+    from timeledger.plans.validation import work_rows_unknown_employee
+
+    dropped = work_rows_unknown_employee(st, loaded_work).groupBy("batch_id").agg(F.count("*").alias("dropped"))
+    return loaded_work.select("batch_id").join(dropped, "batch_id", "left").select(
+        "batch_id", F.coalesce(F.col("dropped"), F.lit(0)).cast("long").alias("dropped_lines")
     )
 
 

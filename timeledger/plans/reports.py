@@ -175,7 +175,10 @@ def month_documents(month_work: DataFrame, employees: DataFrame, projects: DataF
 
 
 def write_month_documents(documents: DataFrame, folder: str) -> None:
-    """Write one XML file per report month under ``folder/report_month=<yyyyMM>/``."""
+    """Write one XML file per report month under ``folder/report_month=<yyyyMM>/``.
+
+    Each file holds the document followed by one line break.
+    """
     documents.select("report_month", F.col("document").alias("value")).repartition("report_month").write.mode(
         "overwrite"
     ).partitionBy("report_month").text(folder)

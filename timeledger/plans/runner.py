@@ -26,7 +26,10 @@ TYPED = {
     "month_work": MONTH_WORK_COLUMNS,
 }
 STATUS_COLUMNS = ("batch_id", "feed", "outcome", "rule", "offenders", "rows_added")
-WRITE_ORDER = ("clients", "projects", "employees", "month_work", "error_log", "error_details", "load_log", "load_details", "ingest_status")
+WRITE_ORDER = (
+    "clients", "projects", "employees", "month_work", "dropped_work_lines",
+    "error_log", "error_details", "load_log", "load_details", "ingest_status",
+)
 
 
 class IngestStopped(RuntimeError):
@@ -54,6 +57,7 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
     outputs.update(
         error_log=result.error_log, error_details=result.error_details,
         load_log=result.load_log, load_details=result.load_details, ingest_status=result.status,
+        dropped_work_lines=result.extra["dropped_work_lines"],
     )
     for table in WRITE_ORDER:
         wh.write_batches(table, outputs[table])

@@ -34,8 +34,13 @@ def read_lookup(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def distinct_lines(feed_rows: DataFrame) -> DataFrame:
-    """One row per delivered line: redelivered copies share ``line_id`` and every value."""
-    return feed_rows.dropDuplicates(["line_id"])
+    """One row per delivered line: redelivered copies share ``line_id`` and every value.
+
+    Copies are rare, so combining on the map side buys nothing; hash
+    partitioning on ``line_id`` first lets the whole deduplication run after
+    the one shuffle, in as many tasks as there are shuffle partitions.
+    """
+    return feed_rows.repartition("line_id").dropDuplicates(["line_id"])
 
 
 @dataclass

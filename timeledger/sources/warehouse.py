@@ -17,6 +17,7 @@ PARTITIONS = {
     "projects": ["batch_id"],
     "employees": ["batch_id"],
     "month_work": ["month", "batch_id"],
+    "dropped_work_lines": ["batch_id"],
     "error_log": ["batch_id"],
     "error_details": ["batch_id"],
     "load_log": ["batch_id"],
@@ -26,7 +27,7 @@ PARTITIONS = {
 
 
 # Tables with at most a few rows per batch and feed.
-SMALL = {"error_log", "load_log", "ingest_status"}
+SMALL = {"error_log", "load_log", "ingest_status", "dropped_work_lines"}
 
 
 class Warehouse:
