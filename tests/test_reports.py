@@ -110,3 +110,11 @@ def test_resolve_versions(spark):
     status = {r.request_id: (r.status, r.projects, r.entries) for r in answers.collect()}
     assert status[1] == ("ok", 2, 5) and status[3] == ("no_version", None, None) and status[5] == ("no_routine", None, None)
     assert status[2] == ("ok", 0, 0)
+
+
+def test_report_sizes_match_documents(spark):
+    work, employees, projects, _ = _tables(spark)
+    periods = spark.createDataFrame([("202406",), ("209912",)], "report_month string")
+    sizes = {r.report_month: (r.projects, r.entries) for r in R.month_report_sizes(work, employees, projects, periods).collect()}
+    docs = {r.report_month: (r.projects, r.entries) for r in R.month_documents(work, employees, projects, periods).collect()}
+    assert sizes == docs == {"202406": (3, 3), "209912": (0, 0)}

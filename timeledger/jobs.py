@@ -365,10 +365,13 @@ def generate_requested_reports(spark: SparkSession, folder: str, out: str | None
     """Answer each report request; write the month document of every answered month."""
     t = _tables(spark, folder)
     resolved = R.resolve_versions(read_lookup(spark, folder, "report_requests"), read_lookup(spark, folder, "report_schemas"))
-    docs = R.month_documents(t["month_work"], t["employees"], t["projects"], _periods(spark, folder))
-    answers = R.answer_requests(resolved, docs)
+    periods = _periods(spark, folder)
+    answers = R.answer_requests(resolved, R.month_report_sizes(t["month_work"], t["employees"], t["projects"], periods))
     wanted = answers.filter(F.col("status") == "ok").select("report_month").distinct()
-    R.write_month_documents(docs.join(wanted, "report_month", "left_semi"), out or scratch_path(spark, "requested-reports"))
+    answered = periods.join(F.broadcast(wanted), "report_month", "left_semi")
+    R.write_month_documents(
+        R.month_documents(t["month_work"], t["employees"], t["projects"], answered), out or scratch_path(spark, "requested-reports")
+    )
     return answers
 
 

@@ -174,6 +174,19 @@ def month_documents(month_work: DataFrame, employees: DataFrame, projects: DataF
     )
 
 
+def month_report_sizes(month_work: DataFrame, employees: DataFrame, projects: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per period: project and work_entry elements its month document holds."""
+    pay = payroll_exact_all_months(month_work, employees, projects, periods)
+    counted = pay.groupBy("report_month").agg(
+        F.count_distinct("project_name").alias("projects"), F.count("pesel").alias("entries")
+    )
+    return periods.join(counted, "report_month", "left").select(
+        "report_month",
+        F.coalesce(F.col("projects"), F.lit(0)).cast("long").alias("projects"),
+        F.coalesce(F.col("entries"), F.lit(0)).cast("long").alias("entries"),
+    )
+
+
 def write_month_documents(documents: DataFrame, folder: str) -> None:
     """Write one XML file per report month under ``folder/report_month=<yyyyMM>/``.
 
@@ -245,7 +258,10 @@ def resolve_versions(requests: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def answer_requests(resolved: DataFrame, documents: DataFrame) -> DataFrame:
-    """Status of each request and the size of the month document it gets."""
+    """Status of each request and the size of the month document it gets.
+
+    ``documents`` needs ``report_month``, ``projects`` and ``entries`` per period.
+    """
     status = (
         F.when(F.col("from_date").isNull(), F.lit("no_version"))
         .when(F.col("version").isNull(), F.lit("no_routine"))
