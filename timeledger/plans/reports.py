@@ -68,18 +68,18 @@ def active_projects_by_month(projects: DataFrame, periods: DataFrame) -> DataFra
 
 
 def _employee_totals(work: DataFrame, employees: DataFrame, group: list[str]) -> DataFrame:
-    """Hours and exact gross per ``group`` + pesel, summed before the rate join."""
+    """Hours and exact gross per ``group`` + pesel, summed before the rate join.
+
+    Names come from the first loaded record of each pesel, looked up after the
+    numeric aggregation so the wide aggregation keeps fixed-width buffers.
+    """
     per_emp = work.groupBy(*group, "employee_id").agg(F.sum("hours_worked").alias("_h"))
-    people = employees.select(
-        F.col("id").alias("employee_id"), "pesel", *PAYROLL_FIELDS, F.col("salary_per_hour").alias("_rate")
-    )
-    joined = per_emp.join(people, "employee_id")
-    who = F.struct(*[F.col(c) for c in PAYROLL_FIELDS])
-    return joined.groupBy(*group, "pesel").agg(
-        F.sum("_h").alias("hours"),
-        F.sum(F.col("_h") * F.col("_rate")).alias("gross"),
-        F.min_by(who, F.col("employee_id")).alias("_who"),
+    rates = employees.select(F.col("id").alias("employee_id"), "pesel", F.col("salary_per_hour").alias("_rate"))
+    totals = per_emp.join(rates, "employee_id").groupBy(*group, "pesel").agg(
+        F.sum("_h").alias("hours"), F.sum(F.col("_h") * F.col("_rate")).alias("gross")
     )
+    who = employees.groupBy("pesel").agg(F.min_by(F.struct(*[F.col(c) for c in PAYROLL_FIELDS]), F.col("id")).alias("_who"))
+    return totals.join(who, "pesel")
 
 
 def _payroll_columns(df: DataFrame, lead: list[str]) -> DataFrame:
