@@ -9,8 +9,11 @@ is written last and marks the batches that are complete.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PARTITIONS = {
     "clients": ["batch_id"],
@@ -23,6 +26,8 @@ PARTITIONS = {
     "load_log": ["batch_id"],
     "load_details": ["batch_id"],
     "ingest_status": ["batch_id"],
+    "refusal_alerts": ["batch_id"],
+    "project_month_partials": ["batch_id"],
 }
 
 
@@ -44,6 +49,31 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _schema_path(self, table: str) -> str:
+        return f"{self.path(table)}/_schema.json"
+
+    def _save_schema(self, table: str, schema: T.StructType) -> None:
+        p, fs = self._fs(self._schema_path(table))
+        out = fs.create(p, True)
+        out.write(bytearray(schema.json(), "utf-8"))
+        out.close()
+
+    def schema(self, table: str) -> T.StructType | None:
+        p, fs = self._fs(self._schema_path(table))
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
+
     def has(self, table: str) -> bool:
         """True once a write of ``table`` has committed (partitions appear only at commit)."""
         return self._fs_exists(self.path(table))
@@ -51,7 +81,9 @@ class Warehouse:
     def read(self, table: str) -> DataFrame | None:
         if not self.has(table):
             return None
-        df = self.spark.read.parquet(self.path(table))
+        schema = self.schema(table)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.parquet(self.path(table))
         return df.drop("month") if table == "month_work" else df
 
     def write_batches(self, table: str, df: DataFrame) -> None:
@@ -67,3 +99,6 @@ class Warehouse:
             .partitionBy(*PARTITIONS[table])
             .parquet(self.path(table))
         )
+        if self.schema(table) is None:
+            # Recorded once, so a table whose writes were all empty still reads.
+            self._save_schema(table, df.schema)

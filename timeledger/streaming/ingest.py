@@ -79,10 +79,7 @@ def _handle(spark: SparkSession, landing_folder: str, root: str, options: Ingest
 
 
 def _write(spark: SparkSession, root: str, name: str, df: DataFrame) -> None:
-    (
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(f"{root.rstrip('/')}/{name}")
-    )
+    Warehouse(spark, root).write_batches(name, df)
 
 
 def stream_ingest(spark: SparkSession, landing_folder: str, root: str, options: IngestOptions | None = None) -> DataFrame:
@@ -109,10 +106,8 @@ def stream_ingest(spark: SparkSession, landing_folder: str, root: str, options:
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/refusal_alerts").select(
-        "batch_id", "feed", "rule", "offenders", "logged_at", "sample"
-    )
+    return Warehouse(spark, root).read("refusal_alerts").select("batch_id", "feed", "rule", "offenders", "logged_at", "sample")
 
 
 def read_project_month_hours(spark: SparkSession, root: str) -> DataFrame:
-    return project_month_hours(spark.read.parquet(f"{root.rstrip('/')}/project_month_partials"))
+    return project_month_hours(Warehouse(spark, root).read("project_month_partials"))
