@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timeledger.operators.broadcast import checked_broadcast
 from timeledger.operators.firsts import first_occurrences, not_yet_loaded
 from timeledger.operators.ids import assign_dense_ids
 from timeledger.plans.lines import parsed_lines, run_order, value_col
@@ -144,10 +145,12 @@ def new_employees(lines: DataFrame, ok: DataFrame, departments: DataFrame, exist
 def resolved_work(lines: DataFrame, ok: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
     """Accepted timesheet lines with the employee and project loaded by then.
 
-    Lines whose pesel matches no employee loaded by then drop out here.
+    Lines whose pesel matches no employee loaded by then drop out here. Both
+    lookups hold one narrow row per loaded record; they are broadcast when
+    their measured size allows, so lines never shuffle on a hot project name.
     """
-    emps = employees.select("pesel", F.col("id").alias("employee_id"), F.col("first_seq").alias("_eseq"))
-    prjs = projects.select("project_name", F.col("id").alias("project_id"), F.col("first_seq").alias("_pseq"))
+    emps = checked_broadcast(employees.select("pesel", F.col("id").alias("employee_id"), F.col("first_seq").alias("_eseq")))
+    prjs = checked_broadcast(projects.select("project_name", F.col("id").alias("project_id"), F.col("first_seq").alias("_pseq")))
     return (
         _accepted(lines, ok)
         .join(emps, "pesel").filter(F.col("_eseq") <= F.col("seq"))
