@@ -32,7 +32,7 @@ from timeledger.operators.firsts import first_occurrences, not_yet_loaded
 from timeledger.operators.ids import assign_dense_ids
 from timeledger.plans.lines import parsed_lines, run_order, value_col
 from timeledger.plans.validation import RunState, feed_offenders, gate, rules_for
-from timeledger.plans.workspace import Workspace
+from timeledger.plans.workspace import Workspace, run_concurrently
 from timeledger.schemas import (
     CLIENTS_COLUMNS, EMPLOYEES_COLUMNS, FEEDS, MONTH_WORK_COLUMNS, PROJECTS_COLUMNS,
 )
@@ -200,7 +200,9 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
     """
     options = options or IngestOptions()
     order = ws.save("order", run_order(landing.manifest))
-    lines = {f: ws.save(f"lines_{f}", parsed_lines(landing.feeds[f], f, order, options.number_mode)) for f in FEEDS}
+    lines = run_concurrently(
+        {f: (lambda f=f: ws.save(f"lines_{f}", parsed_lines(landing.feeds[f], f, order, options.number_mode))) for f in FEEDS}
+    )
     st = RunState(order=order, departments=landing.departments, lines=lines)
     old = {t: _existing_state(existing, t) for t in TABLE_OF.values()}
 

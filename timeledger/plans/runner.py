@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeledger.plans.ingest import IngestOptions, plan_ingest
-from timeledger.plans.workspace import Workspace
+from timeledger.plans.workspace import Workspace, run_concurrently
 from timeledger.schemas import CLIENTS_COLUMNS, EMPLOYEES_COLUMNS, MONTH_WORK_COLUMNS, PROJECTS_COLUMNS
 from timeledger.sources.landing import Landing
 from timeledger.sources.warehouse import Warehouse
@@ -59,10 +59,16 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
         load_log=result.load_log, load_details=result.load_details, ingest_status=result.status,
         dropped_work_lines=result.extra["dropped_work_lines"],
     )
-    for table in WRITE_ORDER:
-        wh.write_batches(table, outputs[table])
-        if stop_after == table:
-            raise IngestStopped(f"stopped after writing {table}")
+    if stop_after is None:
+        # Independent tables are written side by side; the status rows, which
+        # mark the batches complete, only once all of them are in place.
+        run_concurrently({t: (lambda t=t: wh.write_batches(t, outputs[t])) for t in WRITE_ORDER if t != "ingest_status"})
+        wh.write_batches("ingest_status", outputs["ingest_status"])
+    else:
+        for table in WRITE_ORDER:
+            wh.write_batches(table, outputs[table])
+            if stop_after == table:
+                raise IngestStopped(f"stopped after writing {table}")
     ws.remove()
     return wh.read("ingest_status").select(*STATUS_COLUMNS)
 

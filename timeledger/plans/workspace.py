@@ -8,6 +8,9 @@ the next stage rest on measured bytes rather than estimates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from timeledger.session import scratch_path
@@ -43,3 +46,15 @@ class Workspace:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         p.getFileSystem(conf).delete(p, True)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], threads: int = 4) -> dict[str, object]:
+    """Run independent Spark jobs from several threads and wait for all of them.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    stages that cannot fill the cluster on their own (a scan of few files,
+    a small table) overlap instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
