@@ -207,9 +207,15 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
     old = {t: _existing_state(existing, t) for t in TABLE_OF.values()}
 
     offenders, gates, ok, new = {}, {}, {}, {}
+    # Rules that read no loaded table run for all feeds at once, side by side.
+    fixed = run_concurrently({
+        f: (lambda f=f: ws.save(f"offenders_fixed_{f}", feed_offenders(st, f, rules_for(f, options.start_policy), False)))
+        for f in FEEDS
+    })
     prior = None
     for feed in FEEDS:
-        offenders[feed] = ws.save(f"offenders_{feed}", feed_offenders(st, feed, rules_for(feed, options.start_policy)))
+        later = feed_offenders(st, feed, rules_for(feed, options.start_policy), True)
+        offenders[feed] = fixed[feed] if later is None else fixed[feed].unionByName(ws.save(f"offenders_state_{feed}", later))
         gates[feed] = ws.save(f"gate_{feed}", gate(order, offenders[feed], feed))
         ok[feed] = _ok_after(gates[feed], prior)
         prior = ok[feed]

@@ -310,6 +310,7 @@ class Rule:
     name: str
     find: Callable[[RunState], DataFrame]
     detail: Callable[[], Column]
+    consults_loaded: bool = False
 
 
 FEED_RULES: dict[str, list[Rule]] = {
@@ -324,9 +325,9 @@ FEED_RULES: dict[str, list[Rule]] = {
         Rule("projects_empty", empty_file("project"), no_rows_detail),
         Rule("feed_missing_values", lambda st: feed_missing_values(st, "project"), missing_value_detail),
         Rule("projects_bad_date_range", projects_bad_date_range, lambda: _txt("project_name")),
-        Rule("projects_unknown_client", projects_unknown_client, lambda: _txt("project_name")),
+        Rule("projects_unknown_client", projects_unknown_client, lambda: _txt("project_name"), consults_loaded=True),
         Rule("projects_duplicate_name", projects_duplicate_name, lambda: _txt("project_name")),
-        Rule("ambiguous_lookups", ambiguous_project_lookups, lambda: _txt("value")),
+        Rule("ambiguous_lookups", ambiguous_project_lookups, lambda: _txt("value"), consults_loaded=True),
     ],
     "employee": [
         Rule("employees_empty", empty_file("employee"), no_rows_detail),
@@ -338,14 +339,14 @@ FEED_RULES: dict[str, list[Rule]] = {
     "work": [
         Rule("work_empty", empty_file("work"), no_rows_detail),
         Rule("feed_missing_values", lambda st: feed_missing_values(st, "work"), missing_value_detail),
-        Rule("work_missing_employees", work_missing_employees, lambda: _names("first_name", "last_name")),
+        Rule("work_missing_employees", work_missing_employees, lambda: _names("first_name", "last_name"), consults_loaded=True),
         Rule("work_duplicate_days", work_duplicate_days, lambda: F.concat_ws(" ", F.date_format("date", "yyyy-MM-dd"), _txt("pesel"))),
         Rule("work_future_days", work_future_days, lambda: _txt("date_text")),
         Rule("work_outside_period", work_outside_period, lambda: _txt("date_text")),
         Rule("work_mixed_months", work_mixed_months, lambda: F.date_format("date", "yyyy-MM-dd")),
-        Rule("work_unknown_project", work_unknown_project, lambda: _txt("project_name")),
+        Rule("work_unknown_project", work_unknown_project, lambda: _txt("project_name"), consults_loaded=True),
         Rule("work_excess_hours", work_excess_hours, lambda: _txt("hours_text")),
-        Rule("ambiguous_lookups", ambiguous_work_lookups, lambda: _txt("value")),
+        Rule("ambiguous_lookups", ambiguous_work_lookups, lambda: _txt("value"), consults_loaded=True),
     ],
 }
 
@@ -355,17 +356,24 @@ def rules_for(feed: str, start_policy: str = "not_past") -> list[Rule]:
     rules = list(FEED_RULES[feed])
     if feed == "project" and start_policy != "not_past":
         rules = [
-            Rule(r.name, lambda s, p=start_policy: projects_bad_date_range(s, p), r.detail)
+            Rule(r.name, lambda s, p=start_policy: projects_bad_date_range(s, p), r.detail, r.consults_loaded)
             if r.name == "projects_bad_date_range" else r
             for r in rules
         ]
     return rules
 
 
-def feed_offenders(st: RunState, feed: str, rules: list[Rule] | None = None) -> DataFrame:
-    """Every offender of every rule of ``feed``: batch_id, feed, pos, rule, detail."""
+def feed_offenders(st: RunState, feed: str, rules: list[Rule] | None = None, consults_loaded: bool | None = None) -> DataFrame | None:
+    """Every offender of the rules of ``feed``: batch_id, feed, pos, rule, detail.
+
+    ``consults_loaded`` picks only the rules that do (True) or do not (False)
+    read loaded tables; ``pos`` stays the rule's place in the full order.
+    None when no rule is picked.
+    """
     out = None
     for pos, rule in enumerate(rules or FEED_RULES[feed], start=1):
+        if consults_loaded is not None and rule.consults_loaded != consults_loaded:
+            continue
         part = rule.find(st).select(
             "batch_id", F.lit(feed).alias("feed"), F.lit(pos).alias("pos"), F.lit(rule.name).alias("rule"),
             F.substring(rule.detail(), 1, 300).alias("detail"),
