@@ -52,6 +52,14 @@ def ingested(spark: SparkSession, folder: str, options: IngestOptions | None = N
     return _RUNS[key]
 
 
+def forget(spark: SparkSession, folder: str) -> None:
+    """Drop this session's ingest run of ``folder`` so the next job recomputes it
+    (for example after new deliveries landed in the folder)."""
+    path = os.path.abspath(folder)
+    for key in [k for k in _RUNS if k[0] == spark.sparkContext.applicationId and k[1] == path]:
+        del _RUNS[key]
+
+
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return ingested(spark, folder).tables
 

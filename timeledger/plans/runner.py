@@ -10,6 +10,8 @@ and running it once more changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
             existing[table] = None if rows is None else rows.join(done_ids, "batch_id", "left_semi")
     if manifest.isEmpty():
         return done.select(*STATUS_COLUMNS)
-    ws = Workspace(spark, f"{wh.root}/_runs/{spark.sparkContext.applicationId}", name="run")
+    ws = Workspace(spark, f"{wh.root}/_runs/{uuid.uuid4().hex}", name="run")
     result = plan_ingest(Landing(manifest, landing.departments, landing.feeds), ws, existing, options, keep_outputs=False)
     outputs = {t: result.new_rows[t].select(*cols) for t, cols in TYPED.items()}
     outputs.update(
