@@ -27,7 +27,6 @@ from timeledger.plans import analytics as A
 from timeledger.plans import reports as R
 from timeledger.plans import validation as V
 from timeledger.plans.ingest import IngestOptions, IngestResult, plan_ingest
-from timeledger.plans.lines import value_col
 from timeledger.plans.runner import IngestStopped, run_ingest
 from timeledger.plans.workspace import Workspace
 from timeledger.schemas import FEED_SPECS
