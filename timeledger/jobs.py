@@ -348,7 +348,7 @@ def publish_month_reports(spark: SparkSession, folder: str, out: str | None = No
     target = out or scratch_path(spark, "reports")
     R.write_month_documents(docs, target)
     written = spark.read.text(f"{target}/report_month=*", wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"report_month=([0-9]{6})", 1).alias("report_month"),
+        F.regexp_extract(F.col("_metadata.file_path"), r"report_month=([0-9]{6})", 1).alias("report_month"),
         F.regexp_replace(F.col("value"), r"\n\z", "").alias("document"),
     )
     return written.join(docs.select("report_month", "projects"), "report_month")

@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 1_000_000
 
 
+_PERSISTED: list[DataFrame] = []
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(kept)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def release_checked() -> None:
+    """Unpersist every side persisted by ``checked_broadcast`` so far.
+
+    Call it once the jobs that used them have run (a finished ingest run), so
+    a long-running stream does not accumulate cached data.
+    """
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeledger.operators.broadcast import release_checked
 from timeledger.plans.ingest import IngestOptions, plan_ingest
 from timeledger.plans.workspace import Workspace, run_concurrently
 from timeledger.schemas import CLIENTS_COLUMNS, EMPLOYEES_COLUMNS, MONTH_WORK_COLUMNS, PROJECTS_COLUMNS
@@ -71,6 +72,7 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
             wh.write_batches(table, outputs[table])
             if stop_after == table:
                 raise IngestStopped(f"stopped after writing {table}")
+    release_checked()
     ws.remove()
     return wh.read("ingest_status").select(*STATUS_COLUMNS)
 
