@@ -67,7 +67,7 @@ def _periods(spark: SparkSession, folder: str) -> DataFrame:
     return R.report_periods(read_lookup(spark, folder, "feed_batches"))
 
 
-def _static_state(spark: SparkSession, folder: str) -> V.RunState:
+def _run_state(spark: SparkSession, folder: str) -> V.RunState:
     return ingested(spark, folder).state
 
 
@@ -176,8 +176,10 @@ def ignored_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ validation rules
 
 def _rule(fn):
+    """A job listing one rule's offenders over every batch of ``folder``."""
+
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(_static_state(spark, folder))
+        return fn(_run_state(spark, folder))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__

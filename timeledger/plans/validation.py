@@ -52,6 +52,8 @@ def _txt(c: str) -> Column:
 # ---------------------------------------------------------------- shared rules
 
 def empty_file(feed: str) -> Callable[[RunState], DataFrame]:
+    """The rule listing manifest batches whose ``feed`` file has no line at all."""
+
     def rule(st: RunState) -> DataFrame:
         return require_rows(st.order.select("batch_id"), st.lines[feed])
 
