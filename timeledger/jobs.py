@@ -44,7 +44,8 @@ _RUNS: dict[tuple, IngestResult] = {}
 def ingested(spark: SparkSession, folder: str, options: IngestOptions | None = None) -> IngestResult:
     """The ingest run of ``folder`` in this session, computed on first use."""
     options = options or IngestOptions()
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), options.start_policy, options.number_mode)
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), options.start_policy, options.number_mode,
+           options.on_ragged, options.split_days)
     if key not in _RUNS:
         configure(spark)
         _RUNS[key] = plan_ingest(Landing.from_folder(spark, folder), Workspace(spark, name="ingest"), None, options)

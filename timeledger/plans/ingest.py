@@ -51,8 +51,12 @@ PLACEHOLDER_DESCRIPTION = "No description"
 
 @dataclass
 class IngestOptions:
+    """Behaviour switches of the ingest job (see ``rules_for``)."""
+
     start_policy: str = "not_past"
     number_mode: str = "decimal"
+    on_ragged: str = "refuse"
+    split_days: bool = False
 
 
 @dataclass
@@ -209,12 +213,12 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
     offenders, gates, ok, new = {}, {}, {}, {}
     # Rules that read no loaded table run for all feeds at once, side by side.
     fixed = run_concurrently({
-        f: (lambda f=f: ws.save(f"offenders_fixed_{f}", feed_offenders(st, f, rules_for(f, options.start_policy), False)))
+        f: (lambda f=f: ws.save(f"offenders_fixed_{f}", feed_offenders(st, f, rules_for(f, options.start_policy, options.on_ragged, options.split_days), False)))
         for f in FEEDS
     })
     prior = None
     for feed in FEEDS:
-        later = feed_offenders(st, feed, rules_for(feed, options.start_policy), True)
+        later = feed_offenders(st, feed, rules_for(feed, options.start_policy, options.on_ragged, options.split_days), True)
         offenders[feed] = fixed[feed] if later is None else fixed[feed].unionByName(ws.save(f"offenders_state_{feed}", later))
         gates[feed] = ws.save(f"gate_{feed}", gate(order, offenders[feed], feed))
         ok[feed] = _ok_after(gates[feed], prior)

@@ -234,9 +234,12 @@ def _work_dated(st: RunState) -> DataFrame:
     return st.lines["work"].withColumn("date", F.col(value_col("date")))
 
 
-def work_duplicate_days(st: RunState) -> DataFrame:
+def work_duplicate_days(st: RunState, by_project: bool = False) -> DataFrame:
+    """Employee-days on two or more lines; with ``by_project`` a day may be split
+    across projects and only a repeated (employee, day, project) counts."""
     dated = _work_dated(st).filter(F.col("date").isNotNull())
-    return repeated_groups(dated, ["batch_id", "pesel", "date"]).select("batch_id", "pesel", "date", "lines")
+    key = ["batch_id", "pesel", "date"] + (["project_name"] if by_project else [])
+    return repeated_groups(dated, key).select(*key, "lines")
 
 
 def work_future_days(st: RunState) -> DataFrame:
@@ -353,8 +356,16 @@ FEED_RULES: dict[str, list[Rule]] = {
 }
 
 
-def rules_for(feed: str, start_policy: str = "not_past") -> list[Rule]:
-    """The ordered rules of ``feed``, with the project start policy applied."""
+def rules_for(feed: str, start_policy: str = "not_past", on_ragged: str = "refuse", split_days: bool = False) -> list[Rule]:
+    """The ordered rules of ``feed`` under the ingest options.
+
+    ``start_policy`` decides about project starts relative to the run;
+    ``on_ragged="truncate"`` accepts employee lines with an extra field (the
+    field is not loaded); ``split_days`` lets an employee book one day on
+    several projects, applying the hours limit to the day's total instead.
+    """
+    if on_ragged not in ("refuse", "truncate"):
+        raise ValueError(f"unknown ragged-line policy {on_ragged!r}")
     rules = list(FEED_RULES[feed])
     if feed == "project" and start_policy != "not_past":
         rules = [
@@ -362,6 +373,15 @@ def rules_for(feed: str, start_policy: str = "not_past") -> list[Rule]:
             if r.name == "projects_bad_date_range" else r
             for r in rules
         ]
+    if feed == "employee" and on_ragged == "truncate":
+        rules = [r for r in rules if r.name != "employees_ragged_lines"]
+    if feed == "work" and split_days:
+        day = lambda: F.concat_ws(" ", F.date_format("date", "yyyy-MM-dd"), _txt("pesel"))
+        replaced = {
+            "work_duplicate_days": Rule("work_duplicate_days", lambda s: work_duplicate_days(s, by_project=True), day),
+            "work_excess_hours": Rule("work_excess_daily_hours", work_excess_daily_hours, day),
+        }
+        rules = [replaced.get(r.name, r) for r in rules]
     return rules
 
 
