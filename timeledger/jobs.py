@@ -164,6 +164,12 @@ def period_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     return A.period_acceptance(run.state.order, run.status)
 
 
+def refusals_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rules refuse files, how often and since when."""
+    run = ingested(spark, folder)
+    return A.refusals_by_rule(run.state.order, run.status)
+
+
 def ignored_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     run = ingested(spark, folder)
     loaded = run.status.filter(F.col("outcome") == "loaded")

@@ -122,6 +122,19 @@ def period_acceptance(manifest_order: DataFrame, status: DataFrame) -> DataFrame
     )
 
 
+def refusals_by_rule(manifest_order: DataFrame, status: DataFrame) -> DataFrame:
+    """Per feed and rule: files refused, offenders in them, first and last refused batch."""
+    refused = status.filter(F.col("outcome") == "refused").join(
+        F.broadcast(manifest_order.select("batch_id", "run_at")), "batch_id"
+    )
+    return refused.groupBy("feed", "rule").agg(
+        F.count("*").alias("files"),
+        F.sum("offenders").cast("long").alias("offenders"),
+        F.min(F.struct("run_at", "batch_id"))["batch_id"].alias("first_batch_id"),
+        F.max(F.struct("run_at", "batch_id"))["batch_id"].alias("last_batch_id"),
+    )
+
+
 def ignored_attribute_changes(accepted_lines: dict[str, DataFrame], clients: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Attributes that later loaded files changed for an already loaded key.
 
