@@ -26,7 +26,7 @@ from timeledger.llm.words import word_blocks
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper")
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
 SCORE_STEPS = 1000
 EULER = 0.5772156649
 
@@ -58,7 +58,7 @@ def statistics(text: str) -> tuple[int, ...]:
     n_words, n_repeat = repeated_window_words(data)
     lines = [line for line in data.split(b"\n") if line.strip()]
     spaces = len(data) - len(data.translate(None, b" \t\n\r\x0b\x0c"))
-    return n_words, len(text) - spaces, len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)), n_repeat, len(lines), len(data) - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    return n_words, len(text) - spaces, len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)), n_repeat, len(data) - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 
 
 def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,9 +71,13 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def shares(stats: pd.DataFrame) -> np.ndarray:
-    """What the forest splits on: statistics relative to the document's size."""
-    words, lines, chars = (np.maximum(stats[c].to_numpy(float), 1) for c in ("n_words", "n_lines", "word_chars"))
-    return np.stack([stats["n_symbols"] / words, stats["n_repeat_words"] / words, stats["n_dup_lines"] / lines, chars / words, stats["n_upper"] / chars], axis=1)
+    """What the forest splits on: statistics relative to the document's size.
+
+    Repeated lines count through the repeated windows that they make: one repeated
+    line of a short text is a large share of its lines, but nothing unusual.
+    """
+    words, chars = (np.maximum(stats[c].to_numpy(float), 1) for c in ("n_words", "word_chars"))
+    return np.stack([stats["n_symbols"] / words, stats["n_repeat_words"] / words, chars / words, stats["n_upper"] / chars], axis=1)
 
 
 def mean_path(n: np.ndarray | int) -> np.ndarray:
