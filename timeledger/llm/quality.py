@@ -5,7 +5,7 @@ isolation forest looks at the rules' statistics together: a document that random
 splits separate from the rest after few steps is unlike ordinary text. The score
 from which a document is rejected is calibrated on labelled rows.
 
-The forest is fitted on a bounded sample (``trees * rows_per_tree`` documents); the
+The forest is fitted on a bounded sample (about ``trees * rows_per_tree`` documents, by hashed id); the
 statistics, scores and the calibration cover all rows.
 """
 
@@ -28,6 +28,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
 SCORE_STEPS = 1000
+SAMPLE_STEPS = 1 << 40
 EULER = 0.5772156649
 
 
@@ -152,7 +153,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, trees: int = 100, rows_per
     """
     stats = checkpointed(document_statistics(docs))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    sample = stats.where("n_words > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(trees * rows_per_tree).toPandas()
+    share = min(1.0, trees * rows_per_tree / max(stats.count(), 1))
+    sample = stats.where((F.col("n_words") > 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_STEPS)) < share * SAMPLE_STEPS)).orderBy("doc_id").toPandas()
     forest = docs.sparkSession.sparkContext.broadcast(IsolationForest(shares(sample), trees, rows_per_tree) if len(sample) else None)
 
     @F.pandas_udf("double")
