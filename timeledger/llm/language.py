@@ -66,7 +66,7 @@ class LanguageModel:
     languages: list[str]
     lexicons: dict[str, tuple[int, ...]]  # word: the languages among whose frequent words it is
     weights: ChainWeights | None
-    memo_words: int = 400_000
+    memo_words: int = 250_000
 
     def __post_init__(self):
         self._forget()

@@ -78,7 +78,7 @@ class PrefixTrie:
 class TokenCounter:
     """Counts for whole texts with a bounded memo of word counts."""
 
-    def __init__(self, scores: dict[str, float], memo_words: int = 400_000):
+    def __init__(self, scores: dict[str, float], memo_words: int = 250_000):
         self.trie, self.memo_words, self.memo = PrefixTrie(scores), memo_words, {}
 
     def count(self, text: bytes) -> tuple[int, int]:

@@ -61,7 +61,7 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
 class WordBPE:
     """Encoder and decoder for one vocabulary file's content."""
 
-    def __init__(self, vocabulary_json: str, memo_words: int = 400_000, batch_words: int = 100_000):
+    def __init__(self, vocabulary_json: str, memo_words: int = 250_000, batch_words: int = 100_000):
         spec = json.loads(vocabulary_json)
         vocab = spec["model"]["vocab"]
         self.memo_words, self.batch_words = memo_words, batch_words
