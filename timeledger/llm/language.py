@@ -110,6 +110,8 @@ class LanguageModel:
 
     def predict(self, texts: list[bytes], batch_words: int = 50_000) -> tuple[list[str], list[float]]:
         """Language and its share of the words, for each whole text."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         sums = np.zeros((len(texts), len(self.languages)))
         words: list[bytes] = []
         owners: list[int] = []
@@ -130,9 +132,9 @@ class LanguageModel:
                     if len(words) >= batch_words:
                         flush()
         flush()
-        total, best = sums.sum(axis=1), sums.argmax(axis=1) if self.languages else np.zeros(len(texts), int)
+        total, best = sums.sum(axis=1), sums.argmax(axis=1)
         found = total > 0
-        share = np.where(found, sums.max(axis=1, initial=0) / np.where(found, total, 1), 0.0)
+        share = np.where(found, sums.max(axis=1) / np.where(found, total, 1), 0.0)
         return [self.languages[k] if ok else UNDETERMINED for k, ok in zip(best, found)], np.minimum(share, 1).tolist()
 
 
