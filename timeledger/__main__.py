@@ -11,7 +11,7 @@ import sys
 
 from timeledger.plans import reports as R
 from timeledger.plans.runner import run_ingest, warehouse_tables
-from timeledger.session import build_session
+from timeledger.session import submitted_session
 from timeledger.sources.landing import Landing, read_lookup
 
 
@@ -19,7 +19,7 @@ def main(argv: list[str]) -> int:
     if len(argv) < 2 or argv[0] not in {"ingest", "stream-ingest", "reports"}:
         print(__doc__)
         return 2
-    spark = build_session()
+    spark = submitted_session()
     cmd = argv[0]
     if cmd == "ingest" and len(argv) == 3:
         run_ingest(spark, Landing.from_folder(spark, argv[1]), argv[2]).groupBy("feed", "outcome").count().show()

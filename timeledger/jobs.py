@@ -27,9 +27,10 @@ from timeledger.plans import analytics as A
 from timeledger.plans import reports as R
 from timeledger.plans import validation as V
 from timeledger.plans.ingest import IngestOptions, IngestResult, plan_ingest
+from timeledger.plans.lines import feed_lines, run_order
 from timeledger.plans.runner import IngestStopped, run_ingest
 from timeledger.plans.workspace import Workspace
-from timeledger.schemas import FEED_SPECS
+from timeledger.schemas import FEED_SPECS, FEEDS
 from timeledger.session import configure, scratch_path
 from timeledger.sources.landing import Landing, distinct_lines, landing_line_summary as _landing_line_summary
 from timeledger.sources.landing import read_feed, read_lookup
@@ -182,40 +183,54 @@ def ignored_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ validation rules
 
+def _named(job, fn):
+    job.__name__, job.__doc__ = fn.__name__, fn.__doc__
+    return job
+
+
 def _rule(fn):
-    """A job listing one rule's offenders over every batch of ``folder``."""
+    """A job listing the offenders of a rule that consults loaded tables."""
+    return _named(lambda spark, folder: fn(_run_state(spark, folder)), fn)
 
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(_run_state(spark, folder))
 
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
+def _line_rule(fn, *feeds: str, manifest: bool = False):
+    """A job listing the offenders of a rule that reads only the lines of ``feeds``.
 
+    Nothing is ingested. With ``manifest`` the lines also know when their batch ran.
+    """
 
-clients_empty = _rule(V.empty_file("client"))
-projects_empty = _rule(V.empty_file("project"))
-employees_empty = _rule(V.empty_file("employee"))
-work_empty = _rule(V.empty_file("work"))
-feed_missing_values = _rule(V.all_missing_values)
-clients_duplicate_nip = _rule(V.clients_duplicate_nip)
-clients_vat_out_of_range = _rule(V.clients_vat_out_of_range)
-clients_invalid_email = _rule(V.clients_invalid_email)
-projects_bad_date_range = _rule(V.projects_bad_date_range)
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        configure(spark)
+        order = run_order(read_lookup(spark, folder, "feed_batches")) if manifest else None
+        lines = {feed: feed_lines(read_feed(spark, folder, feed), feed, order) for feed in feeds}
+        return fn(V.RunState(order=order, departments=read_lookup(spark, folder, "departments"), lines=lines))
+
+    return _named(job, fn)
+
+
+clients_empty = _line_rule(V.empty_file("client"), "client", manifest=True)
+projects_empty = _line_rule(V.empty_file("project"), "project", manifest=True)
+employees_empty = _line_rule(V.empty_file("employee"), "employee", manifest=True)
+work_empty = _line_rule(V.empty_file("work"), "work", manifest=True)
+feed_missing_values = _line_rule(V.all_missing_values, *FEEDS)
+clients_duplicate_nip = _line_rule(V.clients_duplicate_nip, "client")
+clients_vat_out_of_range = _line_rule(V.clients_vat_out_of_range, "client")
+clients_invalid_email = _line_rule(V.clients_invalid_email, "client")
+projects_bad_date_range = _line_rule(V.projects_bad_date_range, "project", manifest=True)
 projects_unknown_client = _rule(V.projects_unknown_client)
-projects_duplicate_name = _rule(V.projects_duplicate_name)
+projects_duplicate_name = _line_rule(V.projects_duplicate_name, "project")
 ambiguous_lookups = _rule(V.ambiguous_lookups)
-employees_ragged_lines = _rule(V.employees_ragged_lines)
-employees_duplicate_pesel = _rule(V.employees_duplicate_pesel)
-employees_unknown_department = _rule(V.employees_unknown_department)
+employees_ragged_lines = _line_rule(V.employees_ragged_lines, "employee")
+employees_duplicate_pesel = _line_rule(V.employees_duplicate_pesel, "employee")
+employees_unknown_department = _line_rule(V.employees_unknown_department, "employee")
 work_missing_employees = _rule(V.work_missing_employees)
-work_duplicate_days = _rule(V.work_duplicate_days)
-work_future_days = _rule(V.work_future_days)
-work_outside_period = _rule(V.work_outside_period)
-work_mixed_months = _rule(V.work_mixed_months)
+work_duplicate_days = _line_rule(V.work_duplicate_days, "work")
+work_future_days = _line_rule(V.work_future_days, "work", manifest=True)
+work_outside_period = _line_rule(V.work_outside_period, "work", manifest=True)
+work_mixed_months = _line_rule(V.work_mixed_months, "work")
 work_unknown_project = _rule(V.work_unknown_project)
-work_excess_hours = _rule(V.work_excess_hours)
-work_excess_daily_hours = _rule(V.work_excess_daily_hours)
+work_excess_hours = _line_rule(V.work_excess_hours, "work")
+work_excess_daily_hours = _line_rule(V.work_excess_daily_hours, "work")
 
 
 # ------------------------------------------------------------------ parsing

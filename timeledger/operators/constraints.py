@@ -50,22 +50,22 @@ def check_constraints(tables: dict[str, DataFrame], spec: dict[str, TableConstra
 
 LOADED_TABLES = {
     "clients": TableConstraints(
-        not_null=("id", "client_name", "street", "address", "city", "postal_code", "vat_rate_percent", "phone", "email", "nip"),
+        not_null=("id", "client_name", "street", "address", "city", "postal_code", "vat_rate_percent", "phone", "email", "nip", "batch_id"),
         unique={"unique_id": ("id",), "unique_nip_client_name": ("nip", "client_name")},
     ),
     "projects": TableConstraints(
-        not_null=("id", "project_name", "description", "start_date", "end_date", "client_id"),
+        not_null=("id", "project_name", "description", "start_date", "end_date", "client_id", "client_name", "batch_id"),
         unique={"unique_id": ("id",), "unique_project_name_client_id": ("project_name", "client_id")},
         references={"client_id": ("clients", "id")},
     ),
     "employees": TableConstraints(
         not_null=("id", "first_name", "department_id", "last_name", "position", "phone_number", "email", "pesel",
-                  "salary_per_hour", "employment_date"),
+                  "salary_per_hour", "employment_date", "batch_id"),
         unique={"unique_id": ("id",), "unique_pesel_first_name_last_name": ("pesel", "first_name", "last_name")},
         references={"department_id": ("departments", "id")},
     ),
     "month_work": TableConstraints(
-        not_null=("id", "employee_id", "date", "project_id", "hours_worked"),
+        not_null=("id", "employee_id", "pesel", "date", "project_id", "project_name", "hours_worked", "batch_id"),
         unique={"unique_id": ("id",), "unique_employee_id_date_project_id": ("employee_id", "date", "project_id")},
         references={"employee_id": ("employees", "id"), "project_id": ("projects", "id")},
     ),

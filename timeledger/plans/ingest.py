@@ -170,10 +170,11 @@ def new_month_work(lines, ok, employees, projects, existing: DataFrame | None, m
     rows = resolved_work(lines, ok, employees, projects)
     first = first_occurrences(rows, KEYS["month_work"], ["first_seq", "line_id"])
     if existing is not None:
-        # Only the months this run touches can hold the same key.
-        months = first.select(F.date_format("date", "yyyyMM").alias("month")).distinct()
-        touched = existing.withColumn("month", F.date_format("date", "yyyyMM")).join(months, "month", "left_semi")
-        first = not_yet_loaded(first, touched, KEYS["month_work"])
+        # Only the months this run touches can hold the same key; as a plain
+        # list (of months, not rows) they prune the loaded table's partitions.
+        month = F.date_format(value_col("date"), "yyyyMM")
+        months = [r[0] for r in _accepted(lines, ok).select(month).distinct().collect() if r[0]]
+        first = not_yet_loaded(first, existing.where(F.col("month").isin(months)), KEYS["month_work"])
     return _with_ids(first, existing, MONTH_WORK_COLUMNS, materialize)
 
 

@@ -42,12 +42,23 @@ def with_parsed(lines: DataFrame, feed: str, number_mode: str = "decimal") -> Da
 
 
 def parsed_lines(feed_rows: DataFrame, feed: str, order: DataFrame, number_mode: str = "decimal") -> DataFrame:
-    """Distinct lines of ``feed`` joined to their batch, with parsed columns.
+    """Distinct lines of the batches in ``order`` with their run context and parsed columns.
 
-    Lines of batches missing from the manifest are never run, so they drop out.
+    Copies of a line share their batch, so other batches are left out before
+    the deduplication shuffles anything.
     """
     spec = FEED_SPECS[feed]
-    lines = distinct_lines(feed_rows)
     ctx = F.broadcast(order.select("batch_id", "seq", "run_at", "period"))
-    lines = lines.join(ctx, "batch_id").select("batch_id", "line_id", "seq", "run_at", "period", *spec.text_columns)
+    lines = distinct_lines(feed_rows.join(ctx, "batch_id")).select("batch_id", "line_id", "seq", "run_at", "period", *spec.text_columns)
     return with_parsed(lines, feed, number_mode)
+
+
+def feed_lines(feed_rows: DataFrame, feed: str, order: DataFrame | None = None) -> DataFrame:
+    """All distinct lines of one feed, parsed, also those of batches that no manifest row names.
+
+    With ``order`` each line gets its batch's run context, or nulls.
+    """
+    lines = distinct_lines(feed_rows)
+    if order is not None:
+        lines = lines.join(F.broadcast(order.select("batch_id", "seq", "run_at", "period")), "batch_id", "left")
+    return with_parsed(lines, feed)

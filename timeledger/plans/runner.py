@@ -1,26 +1,24 @@
 """Running the ingest job against a persistent warehouse, with resume.
 
 ``run_ingest`` ingests every batch of the manifest that the warehouse has not
-completed. Loaded state is read only from completed batches, the run's
-results are written batch-partitioned with dynamic overwrite, and the status
-rows, which mark completion, are written last. After a stop at any point,
-running it again finishes with exactly the tables of one uninterrupted run,
-and running it once more changes nothing.
+completed. All its results, refusal alerts and monthly hours included, become
+visible together when the run is committed. After a stop at any point, running
+it again finishes with exactly the tables of one uninterrupted run, and running
+it once more changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeledger.operators.broadcast import release_checked
+from timeledger.plans.analytics import project_month_partials, refusal_alerts
 from timeledger.plans.ingest import IngestOptions, plan_ingest
 from timeledger.plans.workspace import Workspace, run_concurrently
 from timeledger.schemas import CLIENTS_COLUMNS, EMPLOYEES_COLUMNS, MONTH_WORK_COLUMNS, PROJECTS_COLUMNS
 from timeledger.sources.landing import Landing
-from timeledger.sources.warehouse import Warehouse
+from timeledger.sources.warehouse import Warehouse, new_run_id
 
 TYPED = {
     "clients": CLIENTS_COLUMNS,
@@ -31,7 +29,7 @@ TYPED = {
 STATUS_COLUMNS = ("batch_id", "feed", "outcome", "rule", "offenders", "rows_added")
 WRITE_ORDER = (
     "clients", "projects", "employees", "month_work", "dropped_work_lines",
-    "error_log", "error_details", "load_log", "load_details", "ingest_status",
+    "error_log", "error_details", "load_log", "load_details", "refusal_alerts", "project_month_partials", "ingest_status",
 )
 
 
@@ -48,45 +46,35 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
     if done is not None:
         done_ids = F.broadcast(done.select("batch_id").distinct())
         manifest = manifest.join(done_ids, "batch_id", "left_anti")
-        existing = {}
-        for table in TYPED:
-            rows = wh.read(table)
-            existing[table] = None if rows is None else rows.join(done_ids, "batch_id", "left_semi")
+        existing = {table: wh.read(table) for table in TYPED}
     if manifest.isEmpty():
         return done.select(*STATUS_COLUMNS)
-    ws = Workspace(spark, f"{wh.root}/_runs/{uuid.uuid4().hex}", name="run")
+    run = new_run_id()
+    ws = Workspace(spark, f"{wh.root}/_runs/{run}", name="run")
     result = plan_ingest(Landing(manifest, landing.departments, landing.feeds), ws, existing, options, keep_outputs=False)
     outputs = {t: result.new_rows[t].select(*cols) for t, cols in TYPED.items()}
     outputs.update(
         error_log=result.error_log, error_details=result.error_details,
         load_log=result.load_log, load_details=result.load_details, ingest_status=result.status,
         dropped_work_lines=result.extra["dropped_work_lines"],
+        refusal_alerts=refusal_alerts(result.error_log, result.error_details),
+        project_month_partials=project_month_partials(result.new_rows["month_work"]),
     )
     if stop_after is None:
-        # Independent tables are written side by side; the status rows, which
-        # mark the batches complete, only once all of them are in place.
-        run_concurrently({t: (lambda t=t: wh.write_batches(t, outputs[t])) for t in WRITE_ORDER if t != "ingest_status"})
-        wh.write_batches("ingest_status", outputs["ingest_status"])
+        run_concurrently({t: (lambda t=t: wh.write(t, outputs[t], run)) for t in WRITE_ORDER})
     else:
         for table in WRITE_ORDER:
-            wh.write_batches(table, outputs[table])
+            wh.write(table, outputs[table], run)
             if stop_after == table:
                 raise IngestStopped(f"stopped after writing {table}")
+    wh.commit(run)
     release_checked()
     ws.remove()
     return wh.read("ingest_status").select(*STATUS_COLUMNS)
 
 
 def warehouse_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
-    """Every warehouse table, restricted to completed batches."""
+    """Every warehouse table, as far as finished runs filled it."""
     wh = Warehouse(spark, warehouse_root)
-    done = wh.read("ingest_status")
-    if done is None:
-        return {}
-    done_ids = F.broadcast(done.select("batch_id").distinct())
-    out = {}
-    for table in WRITE_ORDER:
-        rows = wh.read(table)
-        if rows is not None:
-            out[table] = rows if table == "ingest_status" else rows.join(done_ids, "batch_id", "left_semi")
-    return out
+    found = {table: wh.read(table) for table in WRITE_ORDER}
+    return {table: rows for table, rows in found.items() if rows is not None}

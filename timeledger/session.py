@@ -34,6 +34,13 @@ def build_session(master: str = "local[*]", app: str = "timeledger", shuffle_par
     return spark
 
 
+def submitted_session(app: str = "timeledger") -> SparkSession:
+    """The session of a submitted application: master and partitions are the cluster's own."""
+    spark = SparkSession.builder.appName(app).getOrCreate()
+    configure(spark)
+    return spark
+
+
 def configure(spark: SparkSession) -> None:
     """Apply the session settings the jobs rely on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

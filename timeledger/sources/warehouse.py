@@ -1,38 +1,26 @@
-"""The warehouse: typed and audit tables as Parquet, partitioned by batch.
+"""The warehouse: typed and audit tables as Parquet, one folder per ingest run.
 
-Every table is partitioned by ``batch_id`` (``month_work`` by ``month`` and
-then ``batch_id``), and a run writes with dynamic partition overwrite. A run
-that is stopped and started again therefore rewrites exactly the partitions
-of the batches it had not finished, never duplicating rows. ``ingest_status``
-is written last and marks the batches that are complete.
+A run appends its rows under its own ``run=<id>`` folder of every table and then
+creates one marker file. Readers see only runs with a marker, so a run that is
+stopped at any point, even inside a write, leaves nothing that counts: started
+again, it finishes with exactly the tables of one uninterrupted run.
+
+Below the run, tables are partitioned by ``batch_id`` (``month_work`` by ``month``
+first, so a month's report reads one month).
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PARTITIONS = {
-    "clients": ["batch_id"],
-    "projects": ["batch_id"],
-    "employees": ["batch_id"],
-    "month_work": ["month", "batch_id"],
-    "dropped_work_lines": ["batch_id"],
-    "error_log": ["batch_id"],
-    "error_details": ["batch_id"],
-    "load_log": ["batch_id"],
-    "load_details": ["batch_id"],
-    "ingest_status": ["batch_id"],
-    "refusal_alerts": ["batch_id"],
-    "project_month_partials": ["batch_id"],
-}
-
-
+PARTITIONS = {"month_work": ["month", "batch_id"]}
 # Tables with at most a few rows per batch and feed.
-SMALL = {"error_log", "load_log", "ingest_status", "dropped_work_lines"}
+SMALL = {"error_log", "load_log", "ingest_status", "dropped_work_lines", "refusal_alerts"}
 
 
 class Warehouse:
@@ -43,28 +31,30 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _schema_path(self, table: str) -> str:
-        return f"{self.path(table)}/_schema.json"
+    def committed_runs(self) -> list[str]:
+        """Ids of the finished runs; their number is that of runs, not of rows."""
+        p, fs = self._fs(f"{self.root}/_commits")
+        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+    def commit(self, run: str) -> None:
+        """Make all that ``run`` wrote visible at once."""
+        p, fs = self._fs(f"{self.root}/_commits/{run}")
+        fs.createNewFile(p)
 
-    def _save_schema(self, table: str, schema: T.StructType) -> None:
-        p, fs = self._fs(self._schema_path(table))
+    def _save_schema(self, table: str, run: str, schema: T.StructType) -> None:
+        """Record what a run's table looks like, so that empty tables read back too."""
+        p, fs = self._fs(f"{self.root}/_schemas/{run}/{table}.json")
         out = fs.create(p, True)
         out.write(bytearray(schema.json(), "utf-8"))
         out.close()
 
-    def schema(self, table: str) -> T.StructType | None:
-        p, fs = self._fs(self._schema_path(table))
+    def _schema(self, table: str, run: str) -> T.StructType | None:
+        p, fs = self._fs(f"{self.root}/_schemas/{run}/{table}.json")
         if not fs.exists(p):
             return None
         stream = fs.open(p)
@@ -74,31 +64,25 @@ class Warehouse:
             stream.close()
         return T.StructType.fromJson(json.loads(text))
 
-    def has(self, table: str) -> bool:
-        """True once a write of ``table`` has committed (partitions appear only at commit)."""
-        return self._fs_exists(self.path(table))
-
     def read(self, table: str) -> DataFrame | None:
-        if not self.has(table):
+        """The rows of all finished runs; None before the first one."""
+        runs = self.committed_runs()
+        schema = self._schema(table, runs[-1]) if runs else None
+        if schema is None:
             return None
-        schema = self.schema(table)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        df = reader.parquet(self.path(table))
-        return df.drop("month") if table == "month_work" else df
+        return self.spark.read.schema(schema).parquet(self.path(table)).where(F.col("run").isin(runs)).drop("run")
 
-    def write_batches(self, table: str, df: DataFrame) -> None:
-        """Replace the partitions of the batches present in ``df``."""
+    def write(self, table: str, df: DataFrame, run: str) -> None:
+        """Append one run's rows; they count once the run is committed."""
         if table == "month_work":
             df = df.withColumn("month", F.date_format("date", "yyyyMM"))
         elif table in SMALL:
             # A handful of rows per batch: one file per batch partition.
             df = df.repartition("batch_id")
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS[table])
-            .parquet(self.path(table))
-        )
-        if self.schema(table) is None:
-            # Recorded once, so a table whose writes were all empty still reads.
-            self._save_schema(table, df.schema)
+        df = df.withColumn("run", F.lit(run))
+        df.write.mode("append").partitionBy("run", *PARTITIONS.get(table, ["batch_id"])).parquet(self.path(table))
+        self._save_schema(table, run, df.schema)
+
+
+def new_run_id() -> str:
+    return f"r{uuid.uuid4().hex}"

@@ -1,51 +1,34 @@
-"""Continuous ingest: batches are handled as their manifest rows arrive.
-
-Feed files land first (deduplicated by ``line_id`` into landing tables); the
-manifest row of a batch is written last and acts as its commit signal. The
-manifest stream drives ``foreachBatch``: each micro-batch appends the arrived
-manifest rows and runs the same ingest job as the batch path over every
-landed batch the warehouse has not completed. Because the warehouse is
-batch-partitioned and marks completion last, a replayed micro-batch after a
-restart is harmless: completed batches are skipped and unfinished ones are
-rewritten in place.
-
-Each completed batch also leaves two small derived partitions: its refusal
-alerts (failing rule and first offending value) and its partial hours per
-project and month. Readers combine the partials into running totals.
+"""Continuous ingest: batches are handled as they arrive.
+
+Each call lands what is new, first the manifest, then the four feeds
+(deduplicated by ``line_id``), and runs the same ingest job as the batch path
+over the batches that the warehouse has not finished. As the manifest is read
+first and written last by the sender, the files of a batch are complete when it
+runs; a batch of which no line has landed yet waits for the next call.
+
+The ingest commits a batch's tables, refusal alerts and monthly hours together,
+so a restart after a crash neither loses nor repeats any of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeledger.plans.ingest import IngestOptions
-from timeledger.plans.runner import run_ingest, warehouse_tables
-from timeledger.schemas import FEEDS, FEED_SPECS
+from timeledger.plans.runner import STATUS_COLUMNS, run_ingest
+from timeledger.schemas import FEED_SPECS, FEEDS, LOOKUPS
 from timeledger.sources.landing import Landing, read_lookup
 from timeledger.sources.warehouse import Warehouse
-from timeledger.streaming.landing import feed_stream, land_deduplicated, manifest_stream
+from timeledger.streaming.landing import feed_stream, land_deduplicated, land_stream, manifest_stream
 
 
 def _landing_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/landing/{name}"
 
 
-def refusal_alerts(error_log: DataFrame, error_details: DataFrame) -> DataFrame:
-    """One alert per refused file: its rule, offender count and smallest detail."""
-    first = error_details.groupBy("log_id").agg(F.min("detail").alias("sample"))
-    return error_log.join(first, error_log["id"] == first["log_id"], "left").select(
-        "batch_id", "feed", "rule", "offenders", "logged_at", "sample"
-    )
-
-
-def project_month_partials(month_work: DataFrame) -> DataFrame:
-    """Hours and rows per loading batch, project and month."""
-    return month_work.groupBy("batch_id", "project_name", F.date_format("date", "yyyyMM").alias("month")).agg(
-        F.sum("hours_worked").cast("decimal(22,4)").alias("hours_worked"), F.count("*").alias("rows")
-    )
-
-
 def project_month_hours(partials: DataFrame) -> DataFrame:
     """Running totals from the per-batch partials."""
     return partials.groupBy("project_name", "month").agg(
@@ -53,56 +36,33 @@ def project_month_hours(partials: DataFrame) -> DataFrame:
     )
 
 
-def _handle(spark: SparkSession, landing_folder: str, root: str, options: IngestOptions | None):
-    wh = Warehouse(spark, root)
-
-    def handle(arrived: DataFrame, epoch_id: int) -> None:
-        arrived.write.mode("append").parquet(_landing_path(root, "feed_batches"))
-        manifest = spark.read.schema(arrived.schema).parquet(_landing_path(root, "feed_batches")).dropDuplicates(["batch_id"])
-        feeds = {
-            f: spark.read.schema(FEED_SPECS[f].schema).parquet(_landing_path(root, FEED_SPECS[f].table)) for f in FEEDS
-        }
-        before = wh.read("ingest_status")
-        done_before = None if before is None else before.select("batch_id").distinct().persist()
-        if done_before is not None:
-            done_before.count()
-        run_ingest(spark, Landing(manifest, read_lookup(spark, landing_folder, "departments"), feeds), root, options)
-        tables = warehouse_tables(spark, root)
-        fresh = lambda df: df if done_before is None else df.join(F.broadcast(done_before), "batch_id", "left_anti")
-        wh_alerts = refusal_alerts(fresh(tables["error_log"]), fresh(tables["error_details"]))
-        _write(spark, root, "refusal_alerts", wh_alerts)
-        _write(spark, root, "project_month_partials", project_month_partials(fresh(tables["month_work"])))
-        if done_before is not None:
-            done_before.unpersist()
-
-    return handle
-
-
-def _write(spark: SparkSession, root: str, name: str, df: DataFrame) -> None:
-    Warehouse(spark, root).write_batches(name, df)
+def landed_batches(manifest: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """The manifest's batches of which at least one line has landed."""
+    wanted = F.broadcast(manifest.select("batch_id"))  # one row per delivery
+    seen = reduce(DataFrame.union, [lines.select("batch_id").join(wanted, "batch_id", "left_semi") for lines in feeds.values()]).distinct()
+    return manifest.join(seen, "batch_id", "left_semi")
 
 
 def stream_ingest(spark: SparkSession, landing_folder: str, root: str, options: IngestOptions | None = None) -> DataFrame:
-    """Land the four feeds, then ingest each batch whose manifest row arrived.
+    """Land what has arrived, then ingest every batch that is there and not finished.
 
     Runs all available input to completion and returns the warehouse's status
     rows. ``root`` holds the landing tables, the warehouse and the stream
     checkpoints; starting again with the same ``root`` continues.
     """
+    land_stream(manifest_stream(spark, landing_folder), _landing_path(root, "feed_batches"), f"{root}/_streams/feed_batches")
+    manifest = spark.read.schema(LOOKUPS["feed_batches"]).parquet(_landing_path(root, "feed_batches")).dropDuplicates(["batch_id"])
+    feeds = {}
     for feed in FEEDS:
-        table = FEED_SPECS[feed].table
-        land_deduplicated(
-            spark, feed_stream(spark, landing_folder, feed), _landing_path(root, table), f"{root}/_streams/{table}"
-        )
-    query = (
-        manifest_stream(spark, landing_folder)
-        .writeStream.foreachBatch(_handle(spark, landing_folder, root, options))
-        .option("checkpointLocation", f"{root}/_streams/feed_batches")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return Warehouse(spark, root).read("ingest_status").select("batch_id", "feed", "outcome", "rule", "offenders", "rows_added")
+        spec = FEED_SPECS[feed]
+        land_deduplicated(spark, feed_stream(spark, landing_folder, feed), _landing_path(root, spec.table), f"{root}/_streams/{spec.table}")
+        feeds[feed] = spark.read.schema(spec.schema).parquet(_landing_path(root, spec.table))
+    done = Warehouse(spark, root).read("ingest_status")
+    if done is not None:
+        manifest = manifest.join(F.broadcast(done.select("batch_id").distinct()), "batch_id", "left_anti")
+    arrived = landed_batches(manifest, feeds)
+    status = run_ingest(spark, Landing(arrived, read_lookup(spark, landing_folder, "departments"), feeds), root, options)
+    return status.select(*STATUS_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -56,8 +56,13 @@ def land_deduplicated(spark: SparkSession, lines: DataFrame, out_path: str, chec
     Runs every available file to completion (``availableNow``); started again
     with the same checkpoint it continues where it stopped.
     """
+    land_stream(deduplicated(lines), out_path, checkpoint)
+
+
+def land_stream(rows: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Append all rows that have arrived since the last call to a Parquet table."""
     query = (
-        deduplicated(lines).writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
