@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from timeledger.session import checkpoint_root
-from timeledger.sources.csv import conform_feed, read_csv_feed
+from timeledger.sources.csv import conform_feed, land_deliveries, read_csv_feed
 
 EMPLOYEES = (
     "pesel,first_name,last_name,email,phone_number,department,position,salary_per_hour,employment_date\n"
@@ -44,3 +44,27 @@ def test_absent_column_becomes_null(spark):
     df = spark.createDataFrame([("2024-06-03", "1", "8")], "date string, pesel string, hours_worked string")
     row = conform_feed(df, "work").first()
     assert row.project_name is None and row.hours_worked == "8"
+
+
+def test_no_field_or_line_is_lost(spark):
+    """Two files of one delivery with different headers, and a second delivery."""
+    first = _write(spark, "a.csv", "\ufeffdate,PESEL, project_name,hours_worked\r\n2024-06-03,1,\"P, \"\"Q\"\"\",7,5\r\n  \r\n2024-06-04,1,P,8,")
+    folder = os.path.dirname(first)
+    with open(f"{folder.replace('file:', '')}/b.csv", "w", encoding="utf-8") as fh:
+        fh.write("hours_worked,pesel\r8,2\r,3\r")
+    rows = read_csv_feed(spark, folder, "work", batch_id=2024060001).collect()
+    found = {(r.date, r.pesel, r.project_name, r.hours_worked, r.extra_field) for r in rows}
+    assert found == {("2024-06-03", "1", 'P, "Q"', "7", "5"), ("2024-06-04", "1", "P", "8", ""), (None, "2", None, "8", None), (None, "3", None, None, None)}
+    other = read_csv_feed(spark, folder, "work", batch_id=2024070001).collect()
+    assert len({r.line_id for r in rows + other}) == 8
+
+
+@pytest.mark.parametrize("content, reason", [
+    ("", "no header"), ("2024-06-03,1,P,8\n", "no header"), ("date,date\nx,y\n", "repeated column"),
+    ("date,bonus\nx,y\n", "unknown column 'bonus'"), ('date,pesel\n"x,1\n', "unclosed quote"),
+])
+def test_rejected_files_are_quarantined(spark, content, reason):
+    files = spark.createDataFrame([(1, 5, "work", content), (2, 5, "work", "date\n2024-06-03\n"), (3, 5, "other", "date\n1\n")], "file_id long, batch_id long, feed string, content string")
+    root = f"{checkpoint_root(spark)}/tests/csv-{uuid.uuid4().hex[:8]}"
+    assert [(r.file_id, r.date) for r in land_deliveries(files, root).collect()] == [(2, "2024-06-03")]
+    assert {(r.file_id, r.rejected) for r in spark.read.parquet(f"{root}/quarantine").collect()} == {(1, reason), (3, "unknown feed")}

@@ -7,6 +7,7 @@ from tests.conftest import data_dir
 from timeledger.plans.runner import IngestStopped, run_ingest, warehouse_tables
 from timeledger.sources.landing import Landing
 from timeledger.session import checkpoint_root
+from timeledger.sources.warehouse import Warehouse
 
 
 def _first_batches(spark, n):
@@ -40,7 +41,7 @@ def clean(spark, landing):
     return _snapshot(spark, root)
 
 
-@pytest.mark.parametrize("stop_after", ["clients", "month_work", "error_details", "load_details"])
+@pytest.mark.parametrize("stop_after", ["clients", "month_work", "ingest_status"])
 def test_resume_after_stop(spark, landing, clean, stop_after):
     root = _fresh(spark, f"stop-{stop_after}")
     with pytest.raises(IngestStopped):
@@ -63,3 +64,14 @@ def test_incremental_runs_equal_one_run(spark, landing, clean):
     run_ingest(spark, Landing(first, full.departments, full.feeds), root)
     run_ingest(spark, full, root)
     assert _snapshot(spark, root) == clean
+
+
+def test_partly_written_status_counts_for_nothing(spark, landing, clean):
+    """A run that ended inside its status write left the rows of some batches."""
+    root = _fresh(spark, "partial")
+    warehouse = Warehouse(spark, root)
+    status = spark.createDataFrame([(r.batch_id, "client", "loaded", None, None, 1) for r in landing[1].tail(3)], "batch_id long, feed string, outcome string, rule string, offenders long, rows_added long")
+    warehouse.write("ingest_status", status, "rstopped")
+    assert warehouse.read("ingest_status") is None
+    run_ingest(spark, landing[0], root)
+    assert _snapshot(spark, root) == clean

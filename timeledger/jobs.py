@@ -32,6 +32,7 @@ from timeledger.plans.runner import IngestStopped, run_ingest
 from timeledger.plans.workspace import Workspace
 from timeledger.schemas import FEED_SPECS, FEEDS
 from timeledger.session import configure, scratch_path
+from timeledger.sources.csv import land_deliveries
 from timeledger.sources.landing import Landing, distinct_lines, landing_line_summary as _landing_line_summary
 from timeledger.sources.landing import read_feed, read_lookup
 from timeledger.sources.staging import stage_work_batch as _stage_work_batch
@@ -285,6 +286,11 @@ def landing_line_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _landing_line_summary(spark, folder)
 
 
+def csv_delivery_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all delivered CSV files into the landing layout; rejected ones are quarantined."""
+    return land_deliveries(spark.read.parquet(f"{folder}/csv_files.parquet"), scratch_path(spark, "csv-landing"))
+
+
 def stage_work_batch(spark: SparkSession, folder: str, batch_id: int = DEFAULT_STAGE_BATCH) -> DataFrame:
     """Overwrite a staging table (under the checkpoint folder) with one batch's lines."""
     return _stage_work_batch(spark, folder, scratch_path(spark, "staging") + "/work", batch_id)

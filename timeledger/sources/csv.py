@@ -1,26 +1,38 @@
-"""Reading delivered CSV files into the landing layout.
+"""Reading delivered CSV files into the landing layout, without losing a field.
 
-Files are headered and comma-separated (the separator is an option). Columns
-bind to the feed by header name, in any order: a known alias is renamed, an
-absent column becomes NULL and an unknown one fails the read. Every value stays
-text. A line with one field more than the header keeps that field in
-``extra_field``; a line with more is kept in ``_corrupt_record``.
+Every file is read with its own header: columns bind to the feed by name, in any
+order, ignoring case and outer spaces; a known alias is renamed and an absent
+column is NULL. Values stay text; empty ones are NULL. Fields beyond the header are
+kept, comma-joined, in ``extra_field`` (an empty one gives an empty text). Empty and
+all-space lines and a leading byte-order mark are skipped.
+
+A file with an unknown feed, no header, an unknown or repeated column or a quote
+that is never closed gives no lines. It is reported with the reason instead.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timeledger.operators.ids import assign_dense_ids
 from timeledger.schemas import FEED_SPECS
 
+EXTRA = "extra_field"
+#: The text columns of all feeds, each once, in feed order, and the extra field last.
+LINE_COLUMNS = [*dict.fromkeys(c for spec in FEED_SPECS.values() for c in spec.text_columns if c != EXTRA), EXTRA]
+#: A delivery's lines are numbered below this, after its batch id.
+LINES_PER_BATCH = 1 << 32
+
 
-def _header(spark: SparkSession, path: str, sep: str) -> list[str]:
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return []
-    return [h.strip() for h in first[0][0].lstrip("﻿").split(sep)]
+class RejectedFile(ValueError):
+    """A delivered file that cannot be bound to its feed."""
 
 
 def conform_feed(df: DataFrame, feed: str) -> DataFrame:
@@ -29,40 +41,100 @@ def conform_feed(df: DataFrame, feed: str) -> DataFrame:
     renamed = {a: c for a, c in spec.aliases.items() if a in df.columns}
     if renamed:
         df = df.withColumnsRenamed(renamed)
-    known = set(spec.text_columns) | {"line_id", "batch_id", "_corrupt_record"}
-    unknown = [c for c in df.columns if c not in known]
+    unknown = [c for c in df.columns if c not in {*spec.text_columns, "line_id", "batch_id"}]
     if unknown:
         raise ValueError(f"{feed} file has unknown columns {unknown}")
-    cols = [
-        (F.col(c) if c in df.columns else F.lit(None)).cast(T.StringType()).alias(c)
-        for c in spec.text_columns
-    ]
+    cols = [(F.col(c) if c in df.columns else F.lit(None)).cast(T.StringType()).alias(c) for c in spec.text_columns]
     ids = [F.col(c).cast("long").alias(c) for c in ("line_id", "batch_id") if c in df.columns]
     return df.select(*ids, *cols)
 
 
+def records(content: str, sep: str = ",") -> Iterator[list[str]]:
+    """The records of one file that have a field with more than spaces, or more than one field."""
+    csv.field_size_limit(2**31 - 1)
+    text = content.removeprefix("﻿")
+    try:
+        found = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep, strict=True))
+    except csv.Error as e:
+        if "end of data" in str(e):
+            raise RejectedFile("unclosed quote") from e
+        found = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep))  # text after a closing quote
+    return (r for r in found if len(r) > 1 or r and r[0].strip(" "))
+
+
+def file_lines(content: str | None, feed: str | None, sep: str = ",") -> Iterator[dict[str, str | None]]:
+    """One file's lines, bound by its own header."""
+    if feed not in FEED_SPECS:
+        raise RejectedFile("unknown feed")
+    spec = FEED_SPECS[feed]
+    rows = records(content or "", sep)
+    header = next(rows, None)
+    if header is None:
+        raise RejectedFile("no header")
+    names = [spec.aliases.get(n, n) for n in (h.strip().lower() for h in header)]
+    known = {c for c in spec.text_columns if c != EXTRA}
+    if not known.intersection(names):
+        raise RejectedFile("no header")
+    if unknown := [n for n in names if n not in known]:
+        raise RejectedFile(f"unknown column {unknown[0]!r}")
+    if len(set(names)) < len(names):
+        raise RejectedFile("repeated column")
+    for row in rows:
+        line: dict[str, str | None] = {name: value or None for name, value in zip(names, row)}
+        if len(row) > len(names):
+            line[EXTRA] = sep.join(row[len(names) :])
+        yield line
+
+
+def parse_files(files: DataFrame, sep: str = ",") -> DataFrame:
+    """Parse files given as ``file_id``, ``batch_id``, ``feed`` and ``content``.
+
+    Returns one row per line with its ``line_no`` in the file and ``rejected`` NULL, and
+    one row per rejected file with the reason in ``rejected``. Files are the unit of
+    delivery, so each is parsed by one task.
+    """
+    names = ["feed", "batch_id", "file_id", "line_no", "rejected", *LINE_COLUMNS]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), *[pa.string()] * len(LINE_COLUMNS)]
+    arrow = pa.schema(list(zip(names, types)))
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                file_id, batch_id, feed, content = (batch.column(c)[i].as_py() for c in range(4))
+                origin = {"feed": feed, "batch_id": batch_id, "file_id": file_id}
+                try:
+                    rows = [{**origin, "line_no": n, **line} for n, line in enumerate(file_lines(content, feed, sep))]
+                except RejectedFile as e:
+                    rows = [{**origin, "rejected": str(e)}]
+                yield pa.RecordBatch.from_pylist(rows, arrow)
+
+    schema = "feed string, batch_id long, file_id long, line_no long, rejected string, " + ", ".join(f"`{c}` string" for c in LINE_COLUMNS)
+    return files.select("file_id", "batch_id", "feed", "content").mapInArrow(run, schema)
+
+
+def land_deliveries(files: DataFrame, root: str, sep: str = ",") -> DataFrame:
+    """Land delivered files under ``root`` and return all lines.
+
+    ``root/lines`` has one partition per feed, ``root/quarantine`` the rejected files with
+    their reasons. ``line_id`` is unique over all files.
+    """
+    spark = files.sparkSession
+    parsed = parse_files(files, sep).withColumn("line_id", F.monotonically_increasing_id())
+    parsed.withColumn("landed", F.col("rejected").isNull()).write.partitionBy("landed", "feed").parquet(f"{root}/parsed")
+    stored = spark.read.schema(parsed.withColumn("landed", F.lit(True)).schema).parquet(f"{root}/parsed")
+    stored.where("not landed").select("file_id", "batch_id", "feed", "rejected").write.parquet(f"{root}/quarantine")
+    return stored.where("landed").select("feed", "batch_id", "file_id", "line_id", *LINE_COLUMNS)
+
+
 def read_csv_feed(spark: SparkSession, path: str, feed: str, batch_id: int, sep: str = ",") -> DataFrame:
     """Read one delivered CSV file (or folder of them) as landed feed lines.
 
-    ``line_id`` is unique and follows file order within each file split.
+    ``line_id`` is unique over all deliveries and follows file order. A rejected file
+    fails the read, so nothing is lost unseen. Lines of every feed carry ``extra_field``.
     """
-    header = _header(spark, path, sep)
-    spec = FEED_SPECS[feed]
-    names = [spec.aliases.get(h, h) for h in header]
-    if "extra_field" not in names:
-        names = names + ["extra_field"]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("_corrupt_record", T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .csv(path)
-    )
-    # Materialise every column before anything filters on the corrupt record.
-    raw = raw.select(*schema.fieldNames())
-    raw = raw.withColumn("line_id", F.monotonically_increasing_id()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if feed != "employee":
-        raw = raw.drop("extra_field")
-    return conform_feed(raw.drop("_corrupt_record"), feed)
+    texts = spark.read.text(path, wholetext=True).select(F.xxhash64("_metadata.file_path").alias("file_id"), F.lit(batch_id).cast("long").alias("batch_id"), F.lit(feed).alias("feed"), F.col("value").alias("content"))
+    numbered = assign_dense_ids(parse_files(texts, sep), ["file_id", "line_no"], id_col="nth")
+    if bad := numbered.where("rejected is not null").select("rejected").first():
+        raise RejectedFile(f"{feed} delivery {batch_id}: {bad[0]}")
+    columns = list(dict.fromkeys([*FEED_SPECS[feed].text_columns, EXTRA]))
+    return numbered.select((F.col("batch_id") * LINES_PER_BATCH + F.col("nth")).alias("line_id"), "batch_id", *columns)
