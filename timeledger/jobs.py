@@ -26,11 +26,12 @@ from timeledger.operators.seeds import seed_report_versions as _seed_report_vers
 from timeledger.plans import analytics as A
 from timeledger.plans import reports as R
 from timeledger.plans import validation as V
+from timeledger.plans.csv_ingest import ingest_deliveries
 from timeledger.plans.ingest import IngestOptions, IngestResult, plan_ingest
 from timeledger.plans.lines import feed_lines, run_order
 from timeledger.plans.runner import IngestStopped, run_ingest
 from timeledger.plans.workspace import Workspace
-from timeledger.schemas import FEED_SPECS, FEEDS
+from timeledger.schemas import FEED_SPECS, FEEDS, LOOKUPS
 from timeledger.session import configure, scratch_path
 from timeledger.sources.csv import land_deliveries
 from timeledger.sources.landing import Landing, distinct_lines, landing_line_summary as _landing_line_summary
@@ -291,6 +292,13 @@ def csv_delivery_landing(spark: SparkSession, folder: str) -> DataFrame:
     return land_deliveries(spark.read.parquet(f"{folder}/csv_files.parquet"), scratch_path(spark, "csv-landing"))
 
 
+def ingest_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Take all delivered CSV files to loaded tables in a new warehouse; one row per batch and feed."""
+    configure(spark)
+    manifest = spark.read.schema(LOOKUPS["feed_batches"]).parquet(f"{folder}/csv_batches.parquet")
+    return ingest_deliveries(spark.read.parquet(f"{folder}/csv_files.parquet"), manifest, scratch_path(spark, "csv-warehouse"))
+
+
 def stage_work_batch(spark: SparkSession, folder: str, batch_id: int = DEFAULT_STAGE_BATCH) -> DataFrame:
     """Overwrite a staging table (under the checkpoint folder) with one batch's lines."""
     return _stage_work_batch(spark, folder, scratch_path(spark, "staging") + "/work", batch_id)

@@ -217,6 +217,7 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
         f: (lambda f=f: ws.save(f"offenders_fixed_{f}", feed_offenders(st, f, rules_for(f, options.start_policy, options.on_ragged, options.split_days), False)))
         for f in FEEDS
     })
+    fixed |= {f: fixed[f].unionByName(found) for f, found in landing.faults.items()}
     prior = None
     for feed in FEEDS:
         later = feed_offenders(st, feed, rules_for(feed, options.start_policy, options.on_ragged, options.split_days), True)

@@ -51,7 +51,7 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
         return done.select(*STATUS_COLUMNS)
     run = new_run_id()
     ws = Workspace(spark, f"{wh.root}/_runs/{run}", name="run")
-    result = plan_ingest(Landing(manifest, landing.departments, landing.feeds), ws, existing, options, keep_outputs=False)
+    result = plan_ingest(Landing(manifest, landing.departments, landing.feeds, landing.faults), ws, existing, options, keep_outputs=False)
     outputs = {t: result.new_rows[t].select(*cols) for t, cols in TYPED.items()}
     outputs.update(
         error_log=result.error_log, error_details=result.error_details,

@@ -9,7 +9,7 @@ its columns differently still reads correctly and types are never inferred.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +45,16 @@ def distinct_lines(feed_rows: DataFrame) -> DataFrame:
 
 @dataclass
 class Landing:
-    """The landed inputs of the ingest job."""
+    """The landed inputs of the ingest job.
+
+    ``faults`` holds what landing itself found wrong, per feed, as offenders that
+    precede those of the rules: ``batch_id``, ``feed``, ``pos`` (below 1), ``rule``, ``detail``.
+    """
 
     manifest: DataFrame
     departments: DataFrame
     feeds: dict[str, DataFrame]
+    faults: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
