@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeledger.plans.reports import NET_FACTOR
+from timeledger.plans.reports import net_pay
 
 _MONTH = "yyyyMM"
 
@@ -59,7 +59,7 @@ def project_cost_to_date(month_work: DataFrame, employees: DataFrame, projects:
     return per_project.join(names, "project_id").select(
         "project_name", "client_name", F.col("_hours").cast("double").alias("hours_worked"),
         F.col("_gross").cast("double").alias("gross"),
-        (F.col("_gross") * F.lit(NET_FACTOR).cast("decimal(2,2)")).cast("double").alias("net"),
+        net_pay(F.col("_gross")).cast("double").alias("net"),
         F.col("employees").cast("long").alias("employees"), "first_date", "last_date",
     )
 

@@ -26,8 +26,9 @@ def _month_start(period: Column) -> Column:
     return F.to_date(F.concat(period, F.lit("01")), "yyyyMMdd")
 
 
-def _net(gross: Column) -> Column:
-    return gross * F.lit(NET_FACTOR).cast("decimal(2,2)")
+def net_pay(gross: Column) -> Column:
+    """Exact net pay: hours times rate has eight places, and the factor adds two."""
+    return gross.cast("decimal(35,8)") * F.lit(NET_FACTOR).cast("decimal(2,2)")
 
 
 def report_periods(manifest: DataFrame) -> DataFrame:
@@ -54,12 +55,13 @@ def active_projects_by_month(projects: DataFrame, periods: DataFrame) -> DataFra
     """(report_month, project_name) for every period and project active in it.
 
     Each project expands to the months from the first period up to its end
-    month (an equi-join on the month, never a product of the two tables).
+    month or the last period, whichever comes first (an equi-join on the month,
+    never a product of the two tables).
     """
     first = periods.agg(F.min(_month_start(F.col("report_month")))).scalar()
-    last = F.trunc("end_date", "month")
+    last = F.least(F.trunc("end_date", "month"), periods.agg(F.max(_month_start(F.col("report_month")))).scalar())
     spans = (
-        projects.filter(last >= first)
+        projects.filter(F.col("end_date").isNotNull() & (last >= first))
         .select("project_name", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("_m"))
         .select("project_name", F.date_format("_m", "yyyyMM").alias("report_month"))
         .distinct()
@@ -87,7 +89,7 @@ def _payroll_columns(df: DataFrame, lead: list[str]) -> DataFrame:
         *lead, "pesel", *[F.col(f"_who.{c}").alias(c) for c in PAYROLL_FIELDS],
         F.col("hours").cast("double").alias("hours_worked_in_month"),
         F.col("gross").cast("double").alias("salary_in_month_brutto"),
-        _net(F.col("gross")).cast("double").alias("salary_in_month_netto"),
+        net_pay(F.col("gross")).cast("double").alias("salary_in_month_netto"),
     )
 
 
@@ -128,7 +130,7 @@ def work_entry_xml() -> Column:
     parts += [
         _element("hours_worked_in_month", plain_decimal(F.col("hours"))),
         _element("salary_in_month_brutto", money(F.col("gross"))),
-        _element("salary_in_month_netto", money(_net(F.col("gross")))),
+        _element("salary_in_month_netto", money(net_pay(F.col("gross")))),
     ]
     return F.concat(F.lit("<work_entry>"), *parts, F.lit("</work_entry>"))
 
