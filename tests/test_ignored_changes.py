@@ -1,6 +1,5 @@
 """Attribute changes that insert-only loads ignore, checked against a plain loop."""
 
-import pytest
 
 from tests.batch_loop import FEEDS, Loop, py_date, py_number
 from tests.conftest import data_dir
