@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from timeledger.operators.constraints import TableConstraints, check_constraints
 from timeledger.operators.firsts import first_occurrences
 from timeledger.operators.ids import assign_dense_ids
-from timeledger.operators.seeds import seed_departments, seed_report_versions
+from timeledger.operators.seeds import missing_departments, missing_report_versions, seed_table
+from timeledger.session import scratch_path
 
 
 def test_dense_ids_match_global_row_number(spark):
@@ -32,23 +33,33 @@ def test_first_occurrences_keeps_earliest(spark):
     assert got == {"k1": "earliest", "k2": "only"}
 
 
-def test_seed_departments_keeps_ids_and_is_idempotent(spark):
-    existing = spark.createDataFrame([(7, "Sales"), (3, "Legal")], "id long, name string")
-    once = seed_departments(spark, existing)
+def stored(spark, rows, schema):
+    path = scratch_path(spark, "seeds")
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    return path
+
+
+def test_seeding_departments_keeps_ids_and_is_idempotent(spark):
+    path = stored(spark, [(7, "Sales"), (3, "Legal")], "id long, name string")
+    once = seed_table(spark, path, missing_departments)
     got = {r.name: r.id for r in once.collect()}
     assert got == {"Sales": 7, "Legal": 3, "HR": 8, "Development": 9, "Finance": 10, "Marketing": 11, "Management": 12}
-    assert sorted(seed_departments(spark, once).collect()) == sorted(once.collect())
+    rows = sorted(once.collect())
+    seed_table(spark, path, missing_departments)
+    assert sorted(spark.read.parquet(path).collect()) == rows
 
 
-def test_seed_report_versions_is_idempotent(spark):
-    existing = spark.createDataFrame(
+def test_seeding_report_versions_is_idempotent(spark):
+    path = stored(
+        spark,
         [("standard", dt.date(2023, 4, 1), None), ("invoice", dt.date(2025, 1, 1), None)],
         "type string, from_date date, sql_procedure_name string",
     )
-    once = seed_report_versions(spark, existing)
+    once = seed_table(spark, path, missing_report_versions)
     assert once.count() == 4
     assert once.filter((F.col("type") == "standard") & (F.col("from_date") == dt.date(2023, 4, 1))).first().sql_procedure_name is None
-    assert seed_report_versions(spark, once).count() == 4
+    seed_table(spark, path, missing_report_versions)
+    assert spark.read.parquet(path).count() == 4
 
 
 def test_constraint_checks_find_each_kind(spark):

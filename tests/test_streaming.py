@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from timeledger import jobs
 from timeledger.plans.runner import run_ingest, warehouse_tables
 from timeledger.schemas import FEED_SPECS
 from timeledger.session import checkpoint_root
 from timeledger.sources.landing import Landing, read_feed, read_lookup
-from timeledger.streaming.ingest import read_alerts, read_project_month_hours, stream_ingest
+from timeledger.streaming.ingest import landed_batches, read_alerts, read_project_month_hours, stream_ingest
 from timeledger.streaming.landing import feed_stream, land_deduplicated
 
 TABLES = ("feed_batches", "departments", "client_feed", "project_feed", "employee_feed", "work_feed")
@@ -70,3 +71,34 @@ def test_landing_dedup_passes_late_copies_once(spark):
     land_deduplicated(spark, feed_stream(spark, f"{folder}/in", "work"), out, ckpt)
     got = sorted(r.line_id for r in spark.read.parquet(out).collect())
     assert got == [1, 2, 3]
+
+
+def test_batch_waits_for_files_that_come_after_its_manifest_row(spark, small_landing):
+    folder, root = _fresh(spark, "late"), _fresh(spark, "late-stream")
+    manifest = read_lookup(spark, small_landing, "feed_batches").orderBy("run_at", "batch_id").limit(2)
+    batches = [r.batch_id for r in manifest.orderBy("run_at", "batch_id").collect()]
+    manifest.coalesce(1).write.parquet(f"{folder}/feed_batches.parquet")
+    read_lookup(spark, small_landing, "departments").coalesce(1).write.parquet(f"{folder}/departments.parquet")
+    for feed, spec in FEED_SPECS.items():
+        on_time = batches[:1] if feed == "client" else batches
+        read_feed(spark, small_landing, feed).where(F.col("batch_id").isin(on_time)).coalesce(1).write.parquet(f"{folder}/{spec.table}.parquet")
+    assert {r.batch_id for r in stream_ingest(spark, folder, root).collect()} == {batches[0]}
+    late = read_feed(spark, small_landing, "client").where(F.col("batch_id") == batches[1])
+    late.coalesce(1).write.mode("append").parquet(f"{folder}/client_feed.parquet")
+    got = stream_ingest(spark, folder, root)
+    want = run_ingest(spark, Landing.from_folder(spark, folder), _fresh(spark, "late-batch"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_missing_file_counts_as_empty_once_a_later_batch_lands(spark):
+    manifest = spark.createDataFrame([(1, 10), (2, 20), (3, 30), (4, 40)], "batch_id long, run_at long")
+    lines = lambda *batches: spark.createDataFrame([(b,) for b in batches], "batch_id long")
+    feeds = {"client": lines(1, 1, 3), "work": lines(1, 9)}
+    assert sorted(r.batch_id for r in landed_batches(manifest, feeds).collect()) == [1, 2]
+
+
+def test_forget_removes_the_working_copies(spark, small_landing):
+    workspace = jobs.ingested(spark, small_landing).workspace
+    assert workspace.exists("status")
+    jobs.forget(spark, small_landing)
+    assert not workspace.exists("status")

@@ -21,8 +21,7 @@ from timeledger.functions.emails import is_valid_email
 from timeledger.functions.numbers import number_rejected, parse_number
 from timeledger.operators import constraints as C
 from timeledger.operators.ids import assign_dense_ids
-from timeledger.operators.seeds import seed_departments as _seed_departments
-from timeledger.operators.seeds import seed_report_versions as _seed_report_versions
+from timeledger.operators.seeds import missing_departments, missing_report_versions, seed_table
 from timeledger.plans import analytics as A
 from timeledger.plans import reports as R
 from timeledger.plans import validation as V
@@ -42,13 +41,14 @@ DEFAULT_MONTH = "202406"
 DEFAULT_STAGE_BATCH = 2024060001
 
 _RUNS: dict[tuple, IngestResult] = {}
+_STREAMS: dict[tuple, str] = {}
+_STAGING: dict[tuple, str] = {}
 
 
 def ingested(spark: SparkSession, folder: str, options: IngestOptions | None = None) -> IngestResult:
     """The ingest run of ``folder`` in this session, computed on first use."""
     options = options or IngestOptions()
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), options.start_policy, options.number_mode,
-           options.on_ragged, options.split_days)
+    key = (*_session_key(spark, folder), options.start_policy, options.number_mode, options.on_ragged, options.split_days)
     if key not in _RUNS:
         configure(spark)
         _RUNS[key] = plan_ingest(Landing.from_folder(spark, folder), Workspace(spark, name="ingest"), None, options)
@@ -56,11 +56,17 @@ def ingested(spark: SparkSession, folder: str, options: IngestOptions | None = N
 
 
 def forget(spark: SparkSession, folder: str) -> None:
-    """Drop this session's ingest run of ``folder`` so the next job recomputes it
-    (for example after new deliveries landed in the folder)."""
-    path = os.path.abspath(folder)
-    for key in [k for k in _RUNS if k[0] == spark.sparkContext.applicationId and k[1] == path]:
-        del _RUNS[key]
+    """Drop this session's ingest runs of ``folder`` with their working copies, so the
+    next job recomputes them (for example after new deliveries landed in the folder)."""
+    mine = _session_key(spark, folder)
+    for key in [k for k in _RUNS if k[:2] == mine]:
+        _RUNS.pop(key).workspace.remove()
+    if mine in _STREAMS:
+        Workspace(spark, _STREAMS.pop(mine)).remove()
+
+
+def _session_key(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, os.path.abspath(folder)
 
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -300,16 +306,24 @@ def ingest_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_work_batch(spark: SparkSession, folder: str, batch_id: int = DEFAULT_STAGE_BATCH) -> DataFrame:
-    """Overwrite a staging table (under the checkpoint folder) with one batch's lines."""
-    return _stage_work_batch(spark, folder, scratch_path(spark, "staging") + "/work", batch_id)
+    """Overwrite the session's staging table of ``folder`` with one batch's lines."""
+    staging = _STAGING.setdefault(_session_key(spark, folder), scratch_path(spark, "staging"))
+    return _stage_work_batch(spark, folder, f"{staging}/work", batch_id)
+
+
+def _seeded(spark: SparkSession, folder: str, table: str, missing) -> DataFrame:
+    """Store a working copy of a lookup table and append the seed rows it lacks."""
+    path = f"{scratch_path(spark, 'lookups')}/{table}"
+    read_lookup(spark, folder, table).write.parquet(path)
+    return seed_table(spark, path, missing)
 
 
 def seed_departments(spark: SparkSession, folder: str) -> DataFrame:
-    return _seed_departments(spark, read_lookup(spark, folder, "departments"))
+    return _seeded(spark, folder, "departments", missing_departments)
 
 
 def seed_report_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return _seed_report_versions(spark, read_lookup(spark, folder, "report_schemas"))
+    return _seeded(spark, folder, "report_schemas", missing_report_versions).dropDuplicates(["type", "from_date"])
 
 
 # ------------------------------------------------------------------- streaming
@@ -327,18 +341,15 @@ def stream_landing_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def _streamed(spark: SparkSession, folder: str) -> str:
     from timeledger.streaming.ingest import stream_ingest
 
-    key = ("stream", spark.sparkContext.applicationId, os.path.abspath(folder))
+    key = _session_key(spark, folder)
     if key not in _STREAMS:
         configure(spark)
         root = scratch_path(spark, "stream")
-        stream_ingest(spark, folder, root)
+        stream_ingest(spark, folder, root, last_delivery_complete=True)
         _STREAMS[key] = root
     return _STREAMS[key]
 
 
-_STREAMS: dict[tuple, str] = {}
-
-
 def stream_ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
     from timeledger.sources.warehouse import Warehouse
 

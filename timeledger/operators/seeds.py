@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ REPORT_VERSION_SEED = (
 )
 
 
-def seed_lookup(existing: DataFrame, seed: DataFrame, key: Sequence[str], id_col: str | None = None, seed_order: str = "_seed_pos") -> DataFrame:
-    """``existing`` plus each ``seed`` row whose ``key`` is absent.
+def missing_rows(existing: DataFrame, seed: DataFrame, key: Sequence[str], id_col: str | None = None, seed_order: str = "_seed_pos") -> DataFrame:
+    """Each ``seed`` row whose ``key`` is absent from ``existing``, with its columns.
 
     With ``id_col``, added rows get the ids after the largest existing id, in
     seed order. The seed is a handful of rows, so numbering it in one window
@@ -31,19 +31,21 @@ def seed_lookup(existing: DataFrame, seed: DataFrame, key: Sequence[str], id_col
     if id_col is not None:
         top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
         missing = missing.withColumn(id_col, top + F.row_number().over(Window.orderBy(seed_order)))
-    return existing.unionByName(missing.drop(seed_order), allowMissingColumns=False)
+    return missing.select(*existing.columns)
 
 
-def seed_departments(spark: SparkSession, departments: DataFrame) -> DataFrame:
-    seed = spark.createDataFrame(
+def missing_departments(departments: DataFrame) -> DataFrame:
+    """The standard departments that the table lacks."""
+    seed = departments.sparkSession.createDataFrame(
         [(n, i) for i, n in enumerate(DEPARTMENT_SEED)],
         T.StructType([T.StructField("name", T.StringType()), T.StructField("_seed_pos", T.IntegerType())]),
     )
-    return seed_lookup(departments.select("id", "name"), seed, ["name"], id_col="id")
+    return missing_rows(departments.select("id", "name"), seed, ["name"], id_col="id")
 
 
-def seed_report_versions(spark: SparkSession, registry: DataFrame) -> DataFrame:
-    seed = spark.createDataFrame(
+def missing_report_versions(registry: DataFrame) -> DataFrame:
+    """The standard report versions that the registry lacks."""
+    seed = registry.sparkSession.createDataFrame(
         [(t, d, r, i) for i, (t, d, r) in enumerate(REPORT_VERSION_SEED)],
         T.StructType(
             [
@@ -54,4 +56,16 @@ def seed_report_versions(spark: SparkSession, registry: DataFrame) -> DataFrame:
             ]
         ),
     )
-    return seed_lookup(registry.select("type", "from_date", "sql_procedure_name").dropDuplicates(["type", "from_date"]), seed, ["type", "from_date"])
+    return missing_rows(registry.select("type", "from_date", "sql_procedure_name"), seed, ["type", "from_date"])
+
+
+def seed_table(spark: SparkSession, path: str, missing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append to the stored lookup table what ``missing`` finds absent; return the table.
+
+    Rows already there stay as they are, and seeding again adds nothing.
+    """
+    stored = spark.read.parquet(path)
+    rows = missing(stored).collect()  # at most the seed's few rows
+    if rows:
+        spark.createDataFrame(rows, stored.schema).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path)

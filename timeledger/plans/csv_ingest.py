@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeledger.operators.seeds import seed_departments, seed_report_versions
+from timeledger.operators.seeds import missing_departments, missing_report_versions, seed_table
 from timeledger.plans.runner import run_ingest
 from timeledger.schemas import DEPARTMENTS, FEED_SPECS, FEEDS, REPORT_SCHEMAS
 from timeledger.sources.csv import EXTRA, land_deliveries
@@ -28,11 +28,13 @@ def ingest_deliveries(files: DataFrame, manifest: DataFrame, root: str) -> DataF
     spark = files.sparkSession
     lines = land_deliveries(files, f"{root}/landing")
     quarantine = spark.read.parquet(f"{root}/landing/quarantine")
-    seed_departments(spark, spark.createDataFrame([], DEPARTMENTS)).write.parquet(f"{root}/departments")
-    seed_report_versions(spark, spark.createDataFrame([], REPORT_SCHEMAS)).write.parquet(f"{root}/report_schemas")
+    spark.createDataFrame([], DEPARTMENTS).write.parquet(f"{root}/departments")
+    departments = seed_table(spark, f"{root}/departments", missing_departments)
+    spark.createDataFrame([], REPORT_SCHEMAS).write.parquet(f"{root}/report_schemas")
+    seed_table(spark, f"{root}/report_schemas", missing_report_versions)
     feeds = {f: lines.where(F.col("feed") == f).select("line_id", "batch_id", *FEED_SPECS[f].text_columns) for f in FEEDS}
     faults = {f: delivery_faults(lines, quarantine, f) for f in FEEDS}
-    status = run_ingest(spark, Landing(manifest, spark.read.parquet(f"{root}/departments"), feeds, faults), root)
+    status = run_ingest(spark, Landing(manifest, departments, feeds, faults), root)
     count = lambda rows, name: rows.groupBy("batch_id", "feed").agg(F.count("*").alias(name))
     counted = status.join(count(files, "files"), ["batch_id", "feed"], "left").join(count(lines, "lines"), ["batch_id", "feed"], "left")
     return counted.select("batch_id", "feed", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("files", "lines")), "outcome", "rule", "offenders", "rows_added")

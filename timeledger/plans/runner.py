@@ -51,25 +51,27 @@ def run_ingest(spark: SparkSession, landing: Landing, warehouse_root: str, optio
         return done.select(*STATUS_COLUMNS)
     run = new_run_id()
     ws = Workspace(spark, f"{wh.root}/_runs/{run}", name="run")
-    result = plan_ingest(Landing(manifest, landing.departments, landing.feeds, landing.faults), ws, existing, options, keep_outputs=False)
-    outputs = {t: result.new_rows[t].select(*cols) for t, cols in TYPED.items()}
-    outputs.update(
-        error_log=result.error_log, error_details=result.error_details,
-        load_log=result.load_log, load_details=result.load_details, ingest_status=result.status,
-        dropped_work_lines=result.extra["dropped_work_lines"],
-        refusal_alerts=refusal_alerts(result.error_log, result.error_details),
-        project_month_partials=project_month_partials(result.new_rows["month_work"]),
-    )
-    if stop_after is None:
-        run_concurrently({t: (lambda t=t: wh.write(t, outputs[t], run)) for t in WRITE_ORDER})
-    else:
-        for table in WRITE_ORDER:
-            wh.write(table, outputs[table], run)
-            if stop_after == table:
-                raise IngestStopped(f"stopped after writing {table}")
-    wh.commit(run)
-    release_checked()
-    ws.remove()
+    try:
+        result = plan_ingest(Landing(manifest, landing.departments, landing.feeds, landing.faults), ws, existing, options, keep_outputs=False)
+        outputs = {t: result.new_rows[t].select(*cols) for t, cols in TYPED.items()}
+        outputs.update(
+            error_log=result.error_log, error_details=result.error_details,
+            load_log=result.load_log, load_details=result.load_details, ingest_status=result.status,
+            dropped_work_lines=result.extra["dropped_work_lines"],
+            refusal_alerts=refusal_alerts(result.error_log, result.error_details),
+            project_month_partials=project_month_partials(result.new_rows["month_work"]),
+        )
+        if stop_after is None:
+            run_concurrently({t: (lambda t=t: wh.write(t, outputs[t], run)) for t in WRITE_ORDER})
+        else:
+            for table in WRITE_ORDER:
+                wh.write(table, outputs[table], run)
+                if stop_after == table:
+                    raise IngestStopped(f"stopped after writing {table}")
+        wh.commit(run)
+    finally:
+        release_checked()
+        ws.remove()
     return wh.read("ingest_status").select(*STATUS_COLUMNS)
 
 

@@ -2,9 +2,10 @@
 
 Each call lands what is new, first the manifest, then the four feeds
 (deduplicated by ``line_id``), and runs the same ingest job as the batch path
-over the batches that the warehouse has not finished. As the manifest is read
-first and written last by the sender, the files of a batch are complete when it
-runs; a batch of which no line has landed yet waits for the next call.
+over the batches that the warehouse has not finished. Files may arrive after
+their manifest row: a batch waits until every feed has a line of it. Batches are
+sent in run order, so once a later one has begun to land, a file still missing
+was delivered empty, and the batch runs without it.
 
 The ingest commits a batch's tables, refusal alerts and monthly hours together,
 so a restart after a crash neither loses nor repeats any of them.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timeledger.plans.ingest import IngestOptions
@@ -37,18 +38,22 @@ def project_month_hours(partials: DataFrame) -> DataFrame:
 
 
 def landed_batches(manifest: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
-    """The manifest's batches of which at least one line has landed."""
+    """The manifest's batches with lines in every feed, and those before one that has lines."""
     wanted = F.broadcast(manifest.select("batch_id"))  # one row per delivery
-    seen = reduce(DataFrame.union, [lines.select("batch_id").join(wanted, "batch_id", "left_semi") for lines in feeds.values()]).distinct()
-    return manifest.join(seen, "batch_id", "left_semi")
+    seen = [lines.join(wanted, "batch_id", "left_semi").select("batch_id").distinct() for lines in feeds.values()]
+    files = reduce(DataFrame.union, seen).groupBy("batch_id").agg(F.count("*").alias("files"))
+    later = Window.orderBy("run_at", "batch_id").rowsBetween(1, Window.unboundedFollowing)
+    known = manifest.join(files, "batch_id", "left").withColumn("later_files", F.max("files").over(later))
+    return known.where((F.col("files") == len(feeds)) | F.col("later_files").isNotNull()).select(*manifest.columns)
 
 
-def stream_ingest(spark: SparkSession, landing_folder: str, root: str, options: IngestOptions | None = None) -> DataFrame:
+def stream_ingest(spark: SparkSession, landing_folder: str, root: str, options: IngestOptions | None = None, last_delivery_complete: bool = False) -> DataFrame:
     """Land what has arrived, then ingest every batch that is there and not finished.
 
     Runs all available input to completion and returns the warehouse's status
     rows. ``root`` holds the landing tables, the warehouse and the stream
-    checkpoints; starting again with the same ``root`` continues.
+    checkpoints; starting again with the same ``root`` continues. With
+    ``last_delivery_complete`` the last batch does not wait for missing files.
     """
     land_stream(manifest_stream(spark, landing_folder), _landing_path(root, "feed_batches"), f"{root}/_streams/feed_batches")
     manifest = spark.read.schema(LOOKUPS["feed_batches"]).parquet(_landing_path(root, "feed_batches")).dropDuplicates(["batch_id"])
@@ -60,7 +65,7 @@ def stream_ingest(spark: SparkSession, landing_folder: str, root: str, options:
     done = Warehouse(spark, root).read("ingest_status")
     if done is not None:
         manifest = manifest.join(F.broadcast(done.select("batch_id").distinct()), "batch_id", "left_anti")
-    arrived = landed_batches(manifest, feeds)
+    arrived = manifest if last_delivery_complete else landed_batches(manifest, feeds)
     status = run_ingest(spark, Landing(arrived, read_lookup(spark, landing_folder, "departments"), feeds), root, options)
     return status.select(*STATUS_COLUMNS)
 
