@@ -28,6 +28,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
 SCORE_STEPS = 1000
+NOTHING_REJECTED = SCORE_STEPS + 1
 SAMPLE_STEPS = 1 << 40
 EULER = 0.5772156649
 
@@ -124,8 +125,8 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.trees) / max(float(mean_path(self.size)), 1e-9))
 
 
-def calibrated_threshold(scored: DataFrame, labels: DataFrame, keep_good: float) -> float:
-    """The score that rejects most bad rows while at least ``keep_good`` of the good ones stay.
+def calibrated_threshold(scored: DataFrame, labels: DataFrame, keep_good: float) -> int:
+    """The score, in steps, that rejects most bad rows while at least ``keep_good`` of the good ones stay.
 
     Rejecting must also separate the labels: without labelled rows of both kinds
     nothing is rejected. Scores are counted in ``SCORE_STEPS`` steps, so only that many
@@ -137,10 +138,10 @@ def calibrated_threshold(scored: DataFrame, labels: DataFrame, keep_good: float)
     for r in rows:
         good[r["step"]], bad[r["step"]] = r["good"], r["bad"]
     if not good.sum() or not bad.sum():
-        return 1.1
+        return NOTHING_REJECTED
     lost, caught = good[::-1].cumsum()[::-1] / good.sum(), bad[::-1].cumsum()[::-1] / bad.sum()
     gain = np.where(lost <= 1 - keep_good, caught - lost, -1)
-    return len(gain) - 1 - int(gain[::-1].argmax()) if gain.max() > 0 else SCORE_STEPS * 1.1
+    return len(gain) - 1 - int(gain[::-1].argmax()) if gain.max() > 0 else NOTHING_REJECTED
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, trees: int = 100, rows_per_tree: int = 256, keep_good: float = 0.995) -> DataFrame:
