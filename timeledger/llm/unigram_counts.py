@@ -14,6 +14,7 @@ is trained.
 from __future__ import annotations
 
 import math
+from collections import deque
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +40,16 @@ class PrefixTrie:
     """Words in a trie; each node keeps the best segmentation of its prefix.
 
     A character that no piece covers becomes its UTF-8 bytes, one token each, at a
-    score below every piece. The trie is emptied when it has ``max_nodes``.
+    score below every piece. The trie is emptied when it has ``max_nodes``, and holds
+    the first ``max_depth`` characters of a word; the rest of a longer one is scored
+    from the last few prefixes alone.
     """
 
-    def __init__(self, scores: dict[str, float], max_nodes: int = 1_000_000):
+    def __init__(self, scores: dict[str, float], max_nodes: int = 1_000_000, max_depth: int = 1000):
         self.pieces = scores
         self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=0.0) - 10
-        self.max_nodes = max_nodes
+        self.max_nodes, self.max_depth = max_nodes, max_depth
         self.clear()
 
     def clear(self) -> None:
@@ -58,21 +61,25 @@ class PrefixTrie:
         if len(self.score) > self.max_nodes:
             self.clear()
         children, score, count, pieces = self.children, self.score, self.count, self.pieces
-        path = [0]
+        node = 0
+        last = deque([(0.0, 0)], self.longest)  # score and count of the prefixes that a piece can follow
         for end, character in enumerate(word, 1):
-            node = children[path[-1]].get(character)
-            if node is None:
+            known = children[node].get(character) if end <= self.max_depth else None
+            if known is None:
                 n = len(character.encode("utf-8", "replace"))
-                best, tokens = score[path[-1]] + n * self.byte_score, count[path[-1]] + n
+                best, tokens = last[-1][0] + n * self.byte_score, last[-1][1] + n
                 for start in range(max(0, end - self.longest), end):
                     piece = pieces.get(word[start:end])
-                    if piece is not None and score[path[start]] + piece > best:
-                        best, tokens = score[path[start]] + piece, count[path[start]] + 1
-                node = len(score)
-                children[path[-1]][character] = node
-                children.append({}), score.append(best), count.append(tokens)
-            path.append(node)
-        return count[path[-1]]
+                    if piece is not None and last[start - end][0] + piece > best:
+                        best, tokens = last[start - end][0] + piece, last[start - end][1] + 1
+                last.append((best, tokens))
+                if end <= self.max_depth:
+                    children[node][character] = node = len(score)
+                    children.append({}), score.append(best), count.append(tokens)
+            else:
+                node = known
+                last.append((score[node], count[node]))
+        return last[-1][1]
 
 
 class TokenCounter:
