@@ -15,6 +15,7 @@ links and lie outside the regions are left out.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -42,7 +43,7 @@ MOST = 0.9
 
 @dataclass(slots=True)
 class Line:
-    inside: tuple[int, ...]  # numbers of the containers around it, outermost first
+    inside: int  # number of the innermost container around it
     text: list[str] = field(default_factory=list)
     tags: int = 0
     link_chars: int = 0
@@ -53,10 +54,11 @@ class LineReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = [Line(())]
+        self.lines: list[Line] = [Line(0)]
         self.open: list[tuple[str, bool]] = []  # element, and whether it is left out
-        self.inside: tuple[int, ...] = ()
-        self.containers = 0
+        self.n_open: Counter[str] = Counter()
+        self.outer = [0]  # for each container, numbered as they open, the one around it
+        self.inside = 0
         self.hidden = self.links = 0
 
     def new_line(self) -> None:
@@ -65,7 +67,7 @@ class LineReader(HTMLParser):
 
     def is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in LEFT_OUT:
-            return not (tag == "header" and any(t in ARTICLES for t, _ in self.open))  # an article's own heading
+            return not (tag == "header" and any(self.n_open[t] for t in ARTICLES))  # an article's own heading
         if tag in ("body", "html", *ARTICLES) and not any(k in ("class", "id") and v and "comment" in v.lower() for k, v in attrs):
             return False
         for name, value in attrs:
@@ -89,11 +91,12 @@ class LineReader(HTMLParser):
             self.close_element("p", ("p",))
         left_out = self.is_left_out(tag, attrs)
         self.open.append((tag, left_out))
+        self.n_open[tag] += 1
         self.hidden += left_out
         self.links += tag == "a"
         if tag in CONTAINERS:
-            self.containers += 1
-            self.inside = (*self.inside, self.containers)
+            self.outer.append(self.inside)
+            self.inside = len(self.outer) - 1
             self.new_line()
 
     def handle_startendtag(self, tag, attrs):
@@ -103,14 +106,17 @@ class LineReader(HTMLParser):
 
     def close_element(self, tag: str, through: tuple[str, ...] | None = None) -> None:
         """Close the innermost open ``tag`` with all that it holds, if only elements of ``through`` or inline ones lie between."""
+        if not self.n_open[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             name = self.open[i][0]
             if name == tag:
                 for closed, left_out in self.open[i:]:
                     self.hidden -= left_out
                     self.links -= closed == "a"
+                    self.n_open[closed] -= 1
                     if closed in CONTAINERS:
-                        self.inside = self.inside[:-1]
+                        self.inside = self.outer[self.inside]
                 del self.open[i:]
                 return
             if through and name not in through and name not in INLINE:
@@ -137,6 +143,17 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), KERNEL)[2:-2]
 
 
+def smallest_container(inside: np.ndarray, sizes: np.ndarray, outer: list[int]) -> range:
+    """The innermost container with nearly all of the lines' text: its number and those within it."""
+    weight = np.bincount(inside, sizes, len(outer)).tolist()
+    last = list(range(len(outer)))
+    for c in range(len(outer) - 1, 0, -1):  # inner containers have higher numbers than those around them
+        weight[outer[c]] += weight[c]
+        last[outer[c]] = max(last[outer[c]], last[c])
+    article = max(c for c, w in enumerate(weight) if w >= MOST * weight[0])
+    return range(article, last[article] + 1)
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line; empty if the page has none."""
     reader = LineReader()
@@ -148,13 +165,8 @@ def main_text(html: str) -> str:
     sizes = np.array([len(text) for _, text in lines], float)
     ratios = smoothed((sizes - np.array([line.link_chars for line, _ in lines])).clip(0) / np.array([max(line.tags, 1) for line, _ in lines]))
     content = ratios >= min(ratios.std(), ratios.max())
-    weight: dict[int, float] = {}
-    for (line, _), size in zip(np.array(lines, object)[content], sizes[content]):
-        for container in line.inside:
-            weight[container] = weight.get(container, 0) + size
-    holding = [c for c, w in weight.items() if w >= MOST * sizes[content].sum()]
-    article = max(holding, default=None)  # containers are numbered as they open, so this is the innermost
-    return "\n".join(text for (line, text), region in zip(lines, content) if (article is None or article in line.inside) and (region or 2 * line.link_chars <= len(text)))
+    article = smallest_container(np.array([line.inside for line, _ in lines]), sizes * content, reader.outer)
+    return "\n".join(text for (line, text), region in zip(lines, content) if line.inside in article and (region or 2 * line.link_chars <= len(text)))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
