@@ -9,6 +9,10 @@ straight through.
 The filter has eight slots per row up to ``max_slots``, which bounds the broadcast
 (one bit a slot) whatever the size of the corpus. Beyond that more unique rows
 take the shuffle as well; the result is the same.
+
+Groups that hold more than one in ``MOST_LARGE_GROUPS`` of all rows are brought to
+their rows by broadcast, so that no task has to take all copies of one text. There
+are never more than ``MOST_LARGE_GROUPS`` of them.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from timeledger.llm.checkpoints import checkpointed
 SLOTS_PER_ROW = 8
 ROWS_PER_FILTER = 20_000_000
 PART_BYTES = 16_384
+MOST_LARGE_GROUPS = 10_000
 
 
 def normalized_text(text: Column) -> Column:
@@ -88,6 +93,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     tested = hashed.withColumn("maybe", maybe_repeated("hash"))
     unique = tested.where(~F.col("maybe")).select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     candidates = tested.where("maybe").select("doc_id", "text_sha256")
-    groups = candidates.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = candidates.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
+    groups = checkpointed(candidates.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    large = F.broadcast(groups.where(F.col("group_size") * MOST_LARGE_GROUPS > n_rows))
+    in_large = candidates.join(large, "text_sha256")
+    in_small = candidates.join(large, "text_sha256", "left_anti").join(groups, "text_sha256")
+    repeated = in_large.union(in_small).select("doc_id", "keep_id", "group_size", "text_sha256")
     return unique.union(repeated).select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
