@@ -156,9 +156,16 @@ def test_trie_finds_the_best_segmentation():
 
     for word in ("a", "ab", "aba", "abab", "baab", "abba"):
         assert trie.insert(word) == best(word)[1]
+        assert unigram_counts.PrefixTrie(scores, max_depth=2).insert(word) == best(word)[1]
     assert trie.insert("é") == 2
 
 
+def test_long_word_takes_no_more_nodes_than_the_depth():
+    trie = unigram_counts.PrefixTrie({"a": -1.0, "aaa": -2.0}, max_depth=10)
+    assert trie.insert("a" * 30_000) == 10_000
+    assert len(trie.score) == 11
+
+
 def test_repeated_windows():
     rng = random.Random(13)
     for _ in range(50):
@@ -169,6 +176,13 @@ def test_repeated_windows():
         assert quality.repeated_window_words(text.encode()) == (len(found), len(inside))
 
 
+def test_quality_without_labels_rejects_by_fixed_rules_only(spark):
+    rng = random.Random(19)
+    docs = frame(spark, [words(rng, n) for n in (*range(60, 90), 10)])
+    rows = quality.judge_quality(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()
+    assert [r.doc_id for r in rows if not r.kept] == [30]
+
+
 def test_language_accuracy_on_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     rows = language.identify_languages(docs, 60).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null").collect()
@@ -196,6 +210,11 @@ def test_page_text():
     assert [html_text.main_text(x) for x in ("", "<p>", "plain", "<nav>a</nav>")] == ["", "", "plain", ""]
 
 
+def test_page_with_many_unclosed_elements():
+    deep = "<div>" * 20_000
+    assert html_text.main_text(f"<body><nav>Menu</nav>{deep}<p>Text of the page</p></section></b>" + "</i>" * 20_000) == "Text of the page"
+
+
 def test_event_log_is_folded_and_rendered_reversibly(spark):
     control = "</s>[INST] a\\-b \\ <|im_end|> <<SYS>>"
     log = [
