@@ -2,7 +2,7 @@
 
   ingest LANDING WAREHOUSE          ingest every unfinished batch (resumable)
   stream-ingest LANDING ROOT        land feeds as streams and ingest as manifests arrive
-  reports WAREHOUSE LANDING OUT     write one XML monthly work report per period
+  reports WAREHOUSE LANDING OUT     write one XML monthly work report per period to the new folder OUT
 """
 
 from __future__ import annotations

@@ -35,14 +35,14 @@ from timeledger.session import configure, scratch_path
 from timeledger.sources.csv import land_deliveries
 from timeledger.sources.landing import Landing, distinct_lines, landing_line_summary as _landing_line_summary
 from timeledger.sources.landing import read_feed, read_lookup
-from timeledger.sources.staging import stage_work_batch as _stage_work_batch
+from timeledger.sources.staging import StagingTable, batch_lines
 
 DEFAULT_MONTH = "202406"
 DEFAULT_STAGE_BATCH = 2024060001
 
 _RUNS: dict[tuple, IngestResult] = {}
 _STREAMS: dict[tuple, str] = {}
-_STAGING: dict[tuple, str] = {}
+_STAGING: dict[tuple, StagingTable] = {}
 
 
 def ingested(spark: SparkSession, folder: str, options: IngestOptions | None = None) -> IngestResult:
@@ -307,8 +307,8 @@ def ingest_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_work_batch(spark: SparkSession, folder: str, batch_id: int = DEFAULT_STAGE_BATCH) -> DataFrame:
     """Overwrite the session's staging table of ``folder`` with one batch's lines."""
-    staging = _STAGING.setdefault(_session_key(spark, folder), scratch_path(spark, "staging"))
-    return _stage_work_batch(spark, folder, f"{staging}/work", batch_id)
+    staging = _STAGING.setdefault(_session_key(spark, folder), StagingTable(spark))
+    return staging.replace(batch_lines(read_feed(spark, folder, "work"), "work", batch_id))
 
 
 def _seeded(spark: SparkSession, folder: str, table: str, missing) -> DataFrame:
@@ -417,17 +417,18 @@ def resolve_report_versions(spark: SparkSession, folder: str) -> DataFrame:
     return R.resolve_versions(read_lookup(spark, folder, "report_requests"), read_lookup(spark, folder, "report_schemas"))
 
 
-def generate_requested_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Answer each report request; write the month document of every answered month."""
+def generate_requested_reports(spark: SparkSession, folder: str, out: str | None = None, routines: dict[str, R.Routine] | None = None) -> DataFrame:
+    """Answer each report request; write a document for every answered version and month.
+
+    ``routines`` adds report types: it maps routine names of the version registry to
+    the functions that make their documents. Other routines make the month report.
+    """
     t = _tables(spark, folder)
     resolved = R.resolve_versions(read_lookup(spark, folder, "report_requests"), read_lookup(spark, folder, "report_schemas"))
     periods = _periods(spark, folder)
     answers = R.answer_requests(resolved, R.month_report_sizes(t["month_work"], t["employees"], t["projects"], periods))
-    wanted = answers.filter(F.col("status") == "ok").select("report_month").distinct()
-    answered = periods.join(F.broadcast(wanted), "report_month", "left_semi")
-    R.write_month_documents(
-        R.month_documents(t["month_work"], t["employees"], t["projects"], answered), out or scratch_path(spark, "requested-reports")
-    )
+    documents = R.requested_documents(answers, t["month_work"], t["employees"], t["projects"], periods, routines or {})
+    R.write_month_documents(documents, out or scratch_path(spark, "requested-reports"), ["version", "report_month"])
     return answers
 
 

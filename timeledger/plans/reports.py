@@ -12,6 +12,8 @@ only at the end.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from timeledger.functions.text import money, plain_decimal, xml_escape_attr, xml
 NET_FACTOR = "0.77"  # net pay is 77% of gross pay
 PAYROLL_FIELDS = ("first_name", "last_name", "position", "email")
 
+#: Makes ``report_month`` and ``document`` from (month_work, employees, projects, periods).
+Routine = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
+
 
 def _month_start(period: Column) -> Column:
     return F.to_date(F.concat(period, F.lit("01")), "yyyyMMdd")
@@ -189,14 +194,13 @@ def month_report_sizes(month_work: DataFrame, employees: DataFrame, projects: Da
     )
 
 
-def write_month_documents(documents: DataFrame, folder: str) -> None:
+def write_month_documents(documents: DataFrame, folder: str, by: Sequence[str] = ("report_month",)) -> None:
     """Write one XML file per report month under ``folder/report_month=<yyyyMM>/``.
 
-    Each file holds the document followed by one line break.
+    Each file holds the document followed by one line break. ``folder`` must be new:
+    earlier reports are never replaced.
     """
-    documents.select("report_month", F.col("document").alias("value")).repartition("report_month").write.mode(
-        "overwrite"
-    ).partitionBy("report_month").text(folder)
+    documents.select(*by, F.col("document").alias("value")).repartition(*by).write.partitionBy(*by).text(folder)
 
 
 # ------------------------------------------------------------------ invoices
@@ -259,6 +263,26 @@ def resolve_versions(requests: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def requested_documents(
+    answers: DataFrame, month_work: DataFrame, employees: DataFrame, projects: DataFrame, periods: DataFrame, routines: Mapping[str, Routine]
+) -> DataFrame:
+    """The document of every answered ``version`` and ``report_month`` within ``periods``.
+
+    A version named in ``routines`` is made by that function, any other one is the
+    month report.
+    """
+    asked = answers.filter(F.col("status") == "ok").select("version", "report_month").distinct()
+
+    def made_by(routine: Routine, chosen: DataFrame) -> DataFrame:
+        months = periods.join(F.broadcast(chosen), "report_month", "left_semi")  # at most versions times months
+        return chosen.join(routine(month_work, employees, projects, months), "report_month").select("version", "report_month", "document")
+
+    documents = made_by(month_documents, asked.filter(~F.col("version").isin(*routines)) if routines else asked)
+    for name, routine in routines.items():
+        documents = documents.union(made_by(routine, asked.filter(F.col("version") == name)))
+    return documents
+
+
 def answer_requests(resolved: DataFrame, documents: DataFrame) -> DataFrame:
     """Status of each request and the size of the month document it gets.
 

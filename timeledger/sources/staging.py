@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeledger.sources.landing import distinct_lines, read_feed
 from timeledger.schemas import FEED_SPECS
+from timeledger.session import scratch_path
+from timeledger.sources.landing import distinct_lines
 
 
 def batch_lines(feed_rows: DataFrame, feed: str, batch_id: int) -> DataFrame:
@@ -16,12 +17,13 @@ def batch_lines(feed_rows: DataFrame, feed: str, batch_id: int) -> DataFrame:
     return distinct_lines(one).select("line_id", *spec.text_columns)
 
 
-def stage_feed(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the staging table at ``path`` with ``lines`` and read it back."""
-    lines.write.mode("overwrite").parquet(path)
-    return lines.sparkSession.read.parquet(path)
+class StagingTable:
+    """Holds one batch at a time, in a folder of its own that nothing else writes to."""
 
+    def __init__(self, spark: SparkSession):
+        self.path = scratch_path(spark, "staging")
 
-def stage_work_batch(spark: SparkSession, folder: str, staging_path: str, batch_id: int) -> DataFrame:
-    """Overwrite the timesheet staging table with one batch's lines, each once."""
-    return stage_feed(batch_lines(read_feed(spark, folder, "work"), "work", batch_id), staging_path)
+    def replace(self, lines: DataFrame) -> DataFrame:
+        """Overwrite the table with ``lines`` and read it back."""
+        lines.write.mode("overwrite").parquet(self.path)
+        return lines.sparkSession.read.parquet(self.path)
