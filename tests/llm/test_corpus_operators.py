@@ -210,6 +210,23 @@ def test_page_text():
     assert [html_text.main_text(x) for x in ("", "<p>", "plain", "<nav>a</nav>")] == ["", "", "plain", ""]
 
 
+LONG = "A long part of the page, with many words and no links at all. " * 40
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>Heading</h1><p>Intro.</p><section><p>{}</p></section></article>",
+        "<article><p>Heading</p><p>Intro.</p><blockquote>{}</blockquote></article>",
+        "<main><p>Heading</p><p>Intro.</p><table><tr><td>{}</td></tr></table></main>",
+        "<div><h1>Heading</h1><div><p>Intro.</p><p>{}</p></div></div>",
+        "<div><p>Heading</p><p>Intro.</p><blockquote>{}</blockquote></div>",
+    ],
+)
+def test_page_text_keeps_what_stands_around_a_long_part(page):
+    assert html_text.main_text(f"<body>{page.format(LONG)}</body>") == f"Heading\nIntro.\n{LONG.strip()}"
+
+
 def test_page_with_many_unclosed_elements():
     deep = "<div>" * 20_000
     assert html_text.main_text(f"<body><nav>Menu</nav>{deep}<p>Text of the page</p></section></b>" + "</i>" * 20_000) == "Text of the page"

@@ -7,9 +7,9 @@ containers it lies in. Elements that are no article by name, class, id or role
 
 The text-to-tag ratios of the remaining lines are smoothed with a Gaussian, and
 lines above the standard deviation form the content regions. The smallest
-container that holds nearly all of their text is taken as the article. Its short
-lines, such as headings, belong to it too; of the rest only lines that are mostly
-links and lie outside the regions are left out.
+container that holds all of them and all headings is taken as the article; an
+article or main element is always taken whole. Its short lines belong to it too; of
+the rest only lines that are mostly links and lie outside the regions are left out.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 LEFT_OUT = frozenset("head title script style noscript template nav header footer aside form button select textarea label iframe object svg canvas audio video dialog menu".split())
-CONTAINERS = frozenset("body main article section div td center blockquote".split())
+CONTAINERS = frozenset("body main article section div td center".split())
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class or id that mark something other than the article.
 BOILERPLATE = frozenset(
     "ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion sidebar menu nav navbar navigation breadcrumb breadcrumbs "
@@ -38,7 +39,6 @@ BOILERPLATE = frozenset(
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
-MOST = 0.9
 
 
 @dataclass(slots=True)
@@ -47,6 +47,7 @@ class Line:
     text: list[str] = field(default_factory=list)
     tags: int = 0
     link_chars: int = 0
+    heading: bool = False
 
 
 class LineReader(HTMLParser):
@@ -58,8 +59,9 @@ class LineReader(HTMLParser):
         self.open: list[tuple[str, bool]] = []  # element, and whether it is left out
         self.n_open: Counter[str] = Counter()
         self.outer = [0]  # for each container, numbered as they open, the one around it
+        self.articles: set[int] = set()
         self.inside = 0
-        self.hidden = self.links = 0
+        self.hidden = self.links = self.headings = 0
 
     def new_line(self) -> None:
         if self.lines[-1].text or self.lines[-1].inside != self.inside:
@@ -94,9 +96,12 @@ class LineReader(HTMLParser):
         self.n_open[tag] += 1
         self.hidden += left_out
         self.links += tag == "a"
+        self.headings += tag in HEADINGS
         if tag in CONTAINERS:
             self.outer.append(self.inside)
             self.inside = len(self.outer) - 1
+            if tag in ARTICLES and not self.hidden:
+                self.articles.add(self.inside)
             self.new_line()
 
     def handle_startendtag(self, tag, attrs):
@@ -114,6 +119,7 @@ class LineReader(HTMLParser):
                 for closed, left_out in self.open[i:]:
                     self.hidden -= left_out
                     self.links -= closed == "a"
+                    self.headings -= closed in HEADINGS
                     self.n_open[closed] -= 1
                     if closed in CONTAINERS:
                         self.inside = self.outer[self.inside]
@@ -133,6 +139,7 @@ class LineReader(HTMLParser):
         if not self.hidden:
             line = self.lines[-1]
             line.text.append(data)
+            line.heading |= self.headings > 0
             if self.links:
                 line.link_chars += len(data.strip())
 
@@ -143,14 +150,17 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), KERNEL)[2:-2]
 
 
-def smallest_container(inside: np.ndarray, sizes: np.ndarray, outer: list[int]) -> range:
-    """The innermost container with nearly all of the lines' text: its number and those within it."""
-    weight = np.bincount(inside, sizes, len(outer)).tolist()
+def article_containers(needed: list[int], reader: LineReader) -> range:
+    """The innermost container around all ``needed`` ones that lies in no article element: its number and those within it."""
+    outer = reader.outer
     last = list(range(len(outer)))
     for c in range(len(outer) - 1, 0, -1):  # inner containers have higher numbers than those around them
-        weight[outer[c]] += weight[c]
         last[outer[c]] = max(last[outer[c]], last[c])
-    article = max(c for c, w in enumerate(weight) if w >= MOST * weight[0])
+    c = article = max(c for c in range(min(needed) + 1) if last[c] >= max(needed))
+    while c:
+        if c in reader.articles:
+            article = c
+        c = outer[c]
     return range(article, last[article] + 1)
 
 
@@ -165,7 +175,7 @@ def main_text(html: str) -> str:
     sizes = np.array([len(text) for _, text in lines], float)
     ratios = smoothed((sizes - np.array([line.link_chars for line, _ in lines])).clip(0) / np.array([max(line.tags, 1) for line, _ in lines]))
     content = ratios >= min(ratios.std(), ratios.max())
-    article = smallest_container(np.array([line.inside for line, _ in lines]), sizes * content, reader.outer)
+    article = article_containers([line.inside for (line, text), region in zip(lines, content) if region or line.heading and 2 * line.link_chars <= len(text)], reader)
     return "\n".join(text for (line, text), region in zip(lines, content) if line.inside in article and (region or 2 * line.link_chars <= len(text)))
 
 
