@@ -227,6 +227,25 @@ def test_page_text_keeps_what_stands_around_a_long_part(page):
     assert html_text.main_text(f"<body>{page.format(LONG)}</body>") == f"Heading\nIntro.\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="comments-open"><p>{}</p></body>',
+        '<div class="content has-sidebar"><p>{}</p><div class="sidebar">Other news</div></div>',
+        '<div class="has-sidebar"><article>{}</article></div><div class="ad">Buy now</div>',
+        '<div class="content has-sidebar"><p>{}</p></div><div class="related"><p>Other news</p></div>',
+        '<article><div class="share-content"><p>{}</p></div></article>',
+        '<form id="page"><p>{}</p></form>',
+    ],
+)
+def test_page_text_survives_the_names_of_its_wrappers(page):
+    assert html_text.main_text(page.format(LONG)) == LONG.strip()
+
+
+def test_page_text_leaves_out_long_comments_beside_the_article():
+    assert html_text.main_text(f'<article><p>A short article.</p></article><div class="comments"><p>{LONG}</p></div>') == "A short article."
+
+
 def test_page_with_many_unclosed_elements():
     deep = "<div>" * 20_000
     assert html_text.main_text(f"<body><nav>Menu</nav>{deep}<p>Text of the page</p></section></b>" + "</i>" * 20_000) == "Text of the page"

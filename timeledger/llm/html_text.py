@@ -2,8 +2,14 @@
 
 The standard library's parser streams a page's events. Block elements end a line;
 each line knows its text, how many tags and link characters it had, and the
-containers it lies in. Elements that are no article by name, class, id or role
-(menus, forms, adverts, notices, reader comments) are left out as they stream by.
+containers it lies in. Elements that are no article by tag or role (menus, footers,
+scripts) or that are hidden are left out as they stream by.
+
+A class or id (adverts, notices, reader comments) only makes an element suspect, as
+wrappers of the whole page are often named after something that they also hold. Once
+the page is read, suspect elements are left out, but for those that hold an article
+or most of the page's text. Beside an article element, size says nothing for an
+element with no other name: an advert or the comments can be longer than the article.
 
 The text-to-tag ratios of the remaining lines are smoothed with a Gaussian, and
 lines above the standard deviation form the content regions. The smallest
@@ -26,17 +32,19 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
-LEFT_OUT = frozenset("head title script style noscript template nav header footer aside form button select textarea label iframe object svg canvas audio video dialog menu".split())
+LEFT_OUT = frozenset("head title script style noscript template nav header footer aside button select textarea label iframe object svg canvas audio video dialog menu".split())
 CONTAINERS = frozenset("body main article section div td center".split())
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words in a class or id that mark something other than the article.
+#: Words in a class or id that hint at something other than the article.
 BOILERPLATE = frozenset(
     "ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion sidebar menu nav navbar navigation breadcrumb breadcrumbs "
     "footer masthead topbar toolbar cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login "
     "share sharing social related recommended trending comment comments respond reply replies disqus discussion widget search pagination pager".split()
 )
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
+#: Those that count for an article element too, as single comments are often marked up as articles.
+COMMENTS = frozenset(("comment", "comments"))
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
@@ -44,65 +52,81 @@ KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 @dataclass(slots=True)
 class Line:
     inside: int  # number of the innermost container around it
-    text: list[str] = field(default_factory=list)
+    pieces: list[tuple[int, bool, str]] = field(default_factory=list)  # container, whether in a link, and text
     tags: int = 0
-    link_chars: int = 0
     heading: bool = False
 
 
+@dataclass(slots=True)
+class Element:
+    tag: str
+    left_out: bool
+    numbered: bool  # whether it is one of the containers
+
+
 class LineReader(HTMLParser):
     """Collects the lines of one page that may be part of its article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = [Line(0)]
-        self.open: list[tuple[str, bool]] = []  # element, and whether it is left out
+        self.open: list[Element] = []
         self.n_open: Counter[str] = Counter()
         self.outer = [0]  # for each container, numbered as they open, the one around it
+        self.suspects: dict[int, bool] = {}  # container, and whether it has another class or id too
         self.articles: set[int] = set()
         self.inside = 0
         self.hidden = self.links = self.headings = 0
 
     def new_line(self) -> None:
-        if self.lines[-1].text or self.lines[-1].inside != self.inside:
+        if self.lines[-1].pieces or self.lines[-1].inside != self.inside:
             self.lines.append(Line(self.inside))
 
     def is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in LEFT_OUT:
             return not (tag == "header" and any(self.n_open[t] for t in ARTICLES))  # an article's own heading
-        if tag in ("body", "html", *ARTICLES) and not any(k in ("class", "id") and v and "comment" in v.lower() for k, v in attrs):
+        if tag in ("body", "html", *ARTICLES):
             return False
         for name, value in attrs:
-            if name in ("class", "id") and value and any(p.lower() in BOILERPLATE for p in NAME_PARTS.findall(value)):
-                return True
             if name == "hidden" or name == "role" and value in ROLES or name == "aria-hidden" and value == "true":
                 return True
             if name == "style" and value and re.search(r"display\s*:\s*none", value):
                 return True
         return False
 
+    def hinted_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> list[bool]:
+        """For each class and id, whether it hints at something other than the article."""
+        if tag in ("body", "html"):
+            return []
+        hints = COMMENTS if tag in ARTICLES else BOILERPLATE
+        return [any(p.lower() in hints for p in NAME_PARTS.findall(name)) for k, v in attrs if k in ("class", "id") and v for name in v.split()]
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.new_line()
         self.lines[-1].tags += 1
-        if tag == "br":
-            self.lines[-1].text.append(" ")
+        if tag == "br" and self.lines[-1].pieces:
+            self.lines[-1].pieces.append((self.inside, False, " "))
         if tag in VOID:
             return
         if tag == "p":
             self.close_element("p", ("p",))
-        left_out = self.is_left_out(tag, attrs)
-        self.open.append((tag, left_out))
+        left_out, hinted = self.is_left_out(tag, attrs), self.hinted_names(tag, attrs)
+        suspect = tag == "form" or any(hinted)
+        self.open.append(Element(tag, left_out, suspect or tag in CONTAINERS))
         self.n_open[tag] += 1
         self.hidden += left_out
         self.links += tag == "a"
         self.headings += tag in HEADINGS
-        if tag in CONTAINERS:
+        if self.open[-1].numbered:
             self.outer.append(self.inside)
             self.inside = len(self.outer) - 1
-            if tag in ARTICLES and not self.hidden:
+            if suspect:
+                self.suspects[self.inside] = not all(hinted)
+            elif tag in ARTICLES and not self.hidden:
                 self.articles.add(self.inside)
-            self.new_line()
+            if tag not in INLINE:
+                self.new_line()
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -114,14 +138,14 @@ class LineReader(HTMLParser):
         if not self.n_open[tag]:
             return
         for i in range(len(self.open) - 1, -1, -1):
-            name = self.open[i][0]
+            name = self.open[i].tag
             if name == tag:
-                for closed, left_out in self.open[i:]:
-                    self.hidden -= left_out
-                    self.links -= closed == "a"
-                    self.headings -= closed in HEADINGS
-                    self.n_open[closed] -= 1
-                    if closed in CONTAINERS:
+                for closed in self.open[i:]:
+                    self.hidden -= closed.left_out
+                    self.links -= closed.tag == "a"
+                    self.headings -= closed.tag in HEADINGS
+                    self.n_open[closed.tag] -= 1
+                    if closed.numbered:
                         self.inside = self.outer[self.inside]
                 del self.open[i:]
                 return
@@ -138,10 +162,8 @@ class LineReader(HTMLParser):
     def handle_data(self, data):
         if not self.hidden:
             line = self.lines[-1]
-            line.text.append(data)
+            line.pieces.append((self.inside, self.links > 0, data))
             line.heading |= self.headings > 0
-            if self.links:
-                line.link_chars += len(data.strip())
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -150,11 +172,34 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), KERNEL)[2:-2]
 
 
+def left_out_by_name(reader: LineReader) -> list[bool]:
+    """For each container, whether it is or lies in a suspect element that is not the article or around it."""
+    outer = reader.outer
+    own = [0] * len(outer)
+    for line in reader.lines:
+        for c, linked, text in line.pieces:
+            own[c] += 0 if linked else len(text.strip())
+    held, has_article = own.copy(), [c in reader.articles for c in range(len(outer))]
+    in_article = has_article.copy()
+    for c in range(len(outer) - 1, 0, -1):  # inner containers have higher numbers than those around them
+        held[outer[c]] += held[c]
+        has_article[outer[c]] |= has_article[c]
+    no_article = not any(held[c] for c in reader.articles)
+    out = [False] * len(outer)
+    for c in range(1, len(outer)):
+        in_article[c] |= in_article[outer[c]]
+        if c in reader.suspects and not has_article[c]:
+            size_counts = no_article or in_article[c] or reader.suspects[c]
+            out[c] = not (size_counts and 2 * held[c] > held[0])
+        out[c] |= out[outer[c]]
+    return out if any(n and not o for n, o in zip(own, out)) else [False] * len(outer)
+
+
 def article_containers(needed: list[int], reader: LineReader) -> range:
     """The innermost container around all ``needed`` ones that lies in no article element: its number and those within it."""
     outer = reader.outer
     last = list(range(len(outer)))
-    for c in range(len(outer) - 1, 0, -1):  # inner containers have higher numbers than those around them
+    for c in range(len(outer) - 1, 0, -1):
         last[outer[c]] = max(last[outer[c]], last[c])
     c = article = max(c for c in range(min(needed) + 1) if last[c] >= max(needed))
     while c:
@@ -169,14 +214,22 @@ def main_text(html: str) -> str:
     reader = LineReader()
     reader.feed(html)
     reader.close()
-    lines = [(line, text) for line in reader.lines if (text := " ".join("".join(line.text).split()))]
+    out = left_out_by_name(reader)
+    lines, texts, links = [], [], []
+    for line in reader.lines:
+        pieces = [(linked, text) for c, linked, text in line.pieces if not out[c]]
+        if text := " ".join("".join(text for _, text in pieces).split()):
+            lines.append(line)
+            texts.append(text)
+            links.append(sum(len(text.strip()) for linked, text in pieces if linked))
     if not lines:
         return ""
-    sizes = np.array([len(text) for _, text in lines], float)
-    ratios = smoothed((sizes - np.array([line.link_chars for line, _ in lines])).clip(0) / np.array([max(line.tags, 1) for line, _ in lines]))
+    sizes, link_chars = np.array(list(map(len, texts)), float), np.array(links)
+    ratios = smoothed((sizes - link_chars).clip(0) / np.array([max(line.tags, 1) for line in lines]))
     content = ratios >= min(ratios.std(), ratios.max())
-    article = article_containers([line.inside for (line, text), region in zip(lines, content) if region or line.heading and 2 * line.link_chars <= len(text)], reader)
-    return "\n".join(text for (line, text), region in zip(lines, content) if line.inside in article and (region or 2 * line.link_chars <= len(text)))
+    mostly_text = 2 * link_chars <= sizes
+    article = article_containers([line.inside for line, region, plain in zip(lines, content, mostly_text) if region or line.heading and plain], reader)
+    return "\n".join(text for line, text, wanted in zip(lines, texts, content | mostly_text) if line.inside in article and wanted)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
