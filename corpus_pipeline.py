@@ -17,8 +17,14 @@ from timeledger.llm.queries import table, tokenizer
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a language; those without letters go."""
+    """Documents with a language; those without letters go.
+
+    The model learns from the rows that have a ``lang``. If none has, no language can
+    be told, and every document with a letter stays.
+    """
     model = language.train(language.labelled_sample(docs, F.lit(True)))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.with_language(docs, model, docs.columns).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

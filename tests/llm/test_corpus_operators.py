@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from timeledger.llm import chat, components, exact_dedup, html_text, language, packing, pii, quality, simhash, unigram_counts, word_bpe
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -189,6 +190,11 @@ def test_language_accuracy_on_held_out_documents(spark):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+def test_documents_stay_if_no_row_names_a_language(spark):
+    docs = frame(spark, ["some words", "日本", "12 !?", "", None])
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
+
+
 def test_personal_data_spans():
     model = pii.train()
     text = "Ask jo@example.com or jo(at)example.com, call (555) 010-0123; card 4000 0012 3456 7899, host 10.0.0.999 in 2019."
