@@ -195,6 +195,23 @@ def test_documents_stay_if_no_row_names_a_language(spark):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.distinct_texts, corpus_pipeline.without_near_duplicates])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, stage):
+    rng = random.Random(23)
+    a, b, c, d, e = (words(rng, 300, "abcdefghijklmnop") for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (4, d), (4, e), (5, d), (None, e), (None, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None, 1, 2) for i, t in rows], DOCS)
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (4, d), (4, e), (None, None)], key=str)
+
+
+def test_one_text_stays_of_an_id_with_several_near_copies(spark):
+    text = words(random.Random(29), 3000)
+    docs = spark.createDataFrame([(i, t, None, None, None, 1, 2) for i, t in [(1, text), (1, text.upper()), (2, text.title())]], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_personal_data_spans():
     model = pii.train()
     text = "Ask jo@example.com or jo(at)example.com, call (555) 010-0123; card 4000 0012 3456 7899, host 10.0.0.999 in 2019."

@@ -38,6 +38,11 @@ def normalized_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the normalised text, in hex."""
+    return F.sha2(normalized_text(text).cast("binary"), 256)
+
+
 def slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:
     """Two slots of each 64-bit hash; ``n_slots`` is a power of two up to 2**32."""
     mask = np.uint64(n_slots - 1)
@@ -78,7 +83,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     with the same text all are kept, as they are one document. Other columns are
     ignored; an empty table gives no rows.
     """
-    digests = checkpointed(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.sha2(normalized_text(F.col(text_col)).cast("binary"), 256).alias("text_sha256")))
+    digests = checkpointed(docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(F.col(text_col)).alias("text_sha256")))
     hashed = digests.withColumn("hash", F.xxhash64("text_sha256"))
     n_rows = digests.count()
     n_slots = min(max_slots, 1 << max(10, math.ceil(math.log2(SLOTS_PER_ROW * n_rows + 1))))

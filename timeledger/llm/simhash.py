@@ -74,15 +74,16 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id`` and ``fingerprint`` as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint`` as a signed long and the columns ``keep``."""
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches):
         for batch in batches:
             found = [fingerprint(text, shingle_words) for text in utf8_values(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64()), *batch.columns[2:]], ["doc_id", "fingerprint", *keep])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col(id_col).cast("long"), text_col, *keep).mapInArrow(run, "doc_id long, fingerprint long" + kept)
 
 
 def _signed(x: int) -> int:
@@ -136,6 +137,23 @@ def midpoint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return points.select(F.col("fingerprint").alias("a"), centre.alias("b")).where("a <> b").distinct()
 
 
+def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text", dense_cell: int = 8192, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fingerprint every whole text and label the groups that links connect.
+
+    Returns one row per input row: ``doc_id``, ``fingerprint`` as a signed long,
+    ``component``, which is one fingerprint of the group and so tells groups apart
+    even if a ``doc_id`` is in several, ``component_id``, the group's smallest
+    ``doc_id``, and the columns ``keep``.
+    """
+    marked = checkpointed(fingerprints(docs, shingle_words, id_col, text_col, keep))
+    distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    labels = connected_components(links(distinct, max_bits, dense_cell)).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = grouped.join(first, "component").select("fingerprint", "component", "component_id")
+    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component", "component_id", *keep)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text", dense_cell: int = 8192) -> DataFrame:
     """Fingerprint every whole text and group the documents that links connect.
 
@@ -145,10 +163,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     other; repeated rows stay repeated; other columns are ignored; an empty table
     gives no rows.
     """
-    marked = checkpointed(fingerprints(docs, shingle_words, id_col, text_col))
-    distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(links(distinct, max_bits, dense_cell)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = grouped.join(first, "component").select("fingerprint", "component_id")
-    return marked.join(classes, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = near_groups(docs, shingle_words, max_bits, id_col, text_col, dense_cell)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
