@@ -190,6 +190,14 @@ def test_language_accuracy_on_held_out_documents(spark):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+def test_training_texts_come_from_all_parts_of_long_documents(spark):
+    text = "".join(chr(0x4E00 + i) for i in range(1000))
+    docs = spark.createDataFrame([(i, text, "zh") for i in range(200)] + [(200, "short", "en")], "doc_id long, text string, lang string")
+    rows = language.labelled_sample(docs, F.lit(True), characters=100)
+    assert ("en", "short") in rows and {len(t) for k, t in rows if k == "zh"} == {100}
+    assert len(set("".join(t for k, t in rows if k == "zh"))) > 950
+
+
 def test_documents_stay_if_no_row_names_a_language(spark):
     docs = frame(spark, ["some words", "日本", "12 !?", "", None])
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}

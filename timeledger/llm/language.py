@@ -8,7 +8,8 @@ language probabilities, and a document's language is the one that most of its
 words are expected to be in.
 
 The model is fitted on a bounded sample of labelled documents
-(``documents_per_language``). Labels exist per document only, so training chains
+(``documents_per_language``), with at most ``characters`` of each from a place that its
+id decides, so that all parts of long texts are learned from. Labels exist per document only, so training chains
 are spliced from runs of several documents in different languages.
 """
 
@@ -170,11 +171,15 @@ def train(rows: list[tuple[str, str]], chains: int = 2500, mean_run: int = 20, l
 
 
 def labelled_sample(docs: DataFrame, allowed: Column, documents_per_language: int = 300, characters: int = 4000) -> list[tuple[str, str]]:
-    """A bounded sample of labelled rows: of each language, the documents with the smallest hashed ids."""
+    """A bounded sample of labelled rows: of each language, the documents with the smallest hashed ids.
+
+    Of a text with more than ``characters``, that many in a row are taken from anywhere in it.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & allowed)
     chosen = labelled.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= documents_per_language)
-    rows = docs.select("doc_id", F.substring("text", 1, characters).alias("text")).join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - characters, F.lit(0)) + 1) + 1
+    rows = docs.select("doc_id", F.col("text").substr(start.cast("int"), F.lit(characters)).alias("text")).join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
     return [(r["lang"], r["text"]) for r in rows.select("lang", "text").collect()]
 
 
@@ -205,12 +210,14 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == 2
 
 
-def identify_languages(docs: DataFrame, documents_per_language: int = 300) -> DataFrame:
+def identify_languages(docs: DataFrame, documents_per_language: int = 300, characters: int = 4000) -> DataFrame:
     """Predict the language of every document from its text alone.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``. Returns one row per input row:
     ``doc_id``, ``held_out``, ``lang_pred`` and ``score``. Without labelled rows
-    every prediction is ``und``. An empty table gives no rows.
+    every prediction is ``und``. An empty table gives no rows. The model learns from
+    up to ``characters`` of each of ``documents_per_language`` documents; predictions
+    read whole texts.
     """
-    model = train(labelled_sample(docs, ~held_out(), documents_per_language))
+    model = train(labelled_sample(docs, ~held_out(), documents_per_language, characters))
     return with_language(docs, model, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
