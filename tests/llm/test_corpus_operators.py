@@ -111,6 +111,15 @@ def test_exact_duplicates_with_a_full_filter(spark):
             assert rows[i].text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_repeated_slots_are_found_by_many_tasks(spark):
+    rng = random.Random(31)
+    hashes = [rng.randrange(-(1 << 63), 1 << 63) for _ in range(3000)]
+    frame = spark.createDataFrame([(h,) for h in hashes + hashes[:50] * 3], "hash long").repartition(5)
+    for n_slots in (1024, 1 << 19):
+        times = np.bincount(exact_dedup.slots(np.array(hashes + hashes[:50] * 3).view(np.uint64), n_slots).ravel(), minlength=n_slots)
+        assert exact_dedup.repeated_slots(frame, n_slots) == np.packbits(times > 1).tobytes()
+
+
 def test_plan_is_best_fit_decreasing():
     rng = random.Random(9)
     lengths = [rng.choice([rng.randint(1, 64), 64, 20]) for _ in range(600)]

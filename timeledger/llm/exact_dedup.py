@@ -21,15 +21,13 @@ import math
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeledger.llm.checkpoints import checkpointed
 
 SLOTS_PER_ROW = 8
-ROWS_PER_FILTER = 20_000_000
-PART_BYTES = 16_384
+PART_SLOTS = 131_072
 MOST_LARGE_GROUPS = 10_000
 
 
@@ -49,29 +47,27 @@ def slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:
     return np.stack((hashes & mask, (hashes >> np.uint64(32)) & mask)).astype(np.int64)
 
 
-def repeated_slots(hashes: DataFrame, n_rows: int, n_slots: int) -> bytes:
-    """One bit for each slot that the ``hash`` column hits more than once."""
+def repeated_slots(hashes: DataFrame, n_slots: int) -> bytes:
+    """One bit for each slot that the ``hash`` column hits more than once.
 
-    def fill(batches):
-        hits = np.zeros(n_slots, np.uint8)
-        for batch in batches:
-            at, times = np.unique(slots(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), n_slots), return_counts=True)
-            hits[at] = np.minimum(hits[at] + np.minimum(times, 2), 2)
-        once, twice = (np.packbits(hits >= n).tobytes() for n in (1, 2))
-        starts = range(0, len(once), PART_BYTES)
-        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), *(pa.array([x[s : s + PART_BYTES] for s in starts], pa.binary()) for x in (once, twice))], ["start", "once", "twice"])
+    Hits are counted by slot, so the work spreads over all tasks, and those of a
+    frequent hash are added up before the shuffle.
+    """
+    size = min(n_slots, PART_SLOTS)
 
-    def merge(parts: pd.DataFrame) -> pd.DataFrame:
-        once, twice = (np.frombuffer(parts[c].iloc[0], np.uint8) for c in ("once", "twice"))
-        for a, b in zip(parts["once"].iloc[1:], parts["twice"].iloc[1:]):
-            a = np.frombuffer(a, np.uint8)
-            twice = twice | np.frombuffer(b, np.uint8) | (once & a)
-            once = once | a
-        return pd.DataFrame({"start": parts["start"].iloc[:1], "twice": [twice.tobytes()]})
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        hit = np.zeros(size, bool)
+        hit[part["slot"].to_numpy() % size] = True
+        return pd.DataFrame({"part": part["slot"].iloc[:1] // size, "bits": [np.packbits(hit).tobytes()]})
 
-    filters = hashes.coalesce(math.ceil(n_rows / ROWS_PER_FILTER)).mapInArrow(fill, "start long, once binary, twice binary")
-    merged = filters.groupBy("start").applyInPandas(merge, "start long, twice binary").collect()
-    return b"".join(bytes(r["twice"]) for r in sorted(merged, key=lambda r: r["start"]))
+    both = F.array(*(F.col(c).bitwiseAND(F.lit(n_slots - 1).cast("long")) for c in ("hash", "upper")))
+    hits = hashes.select("hash", F.shiftrightunsigned("hash", 32).alias("upper")).select(F.explode(both).alias("slot"))
+    repeated = hits.groupBy("slot").count().where("count > 1")
+    packed = repeated.select("slot").groupBy(F.floor(F.col("slot") / size)).applyInPandas(pack, "part long, bits binary")
+    bits = bytearray(n_slots // 8)
+    for row in packed.collect():
+        bits[row["part"] * size // 8 : (row["part"] + 1) * size // 8] = row["bits"]
+    return bytes(bits)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_slots: int = 1 << 27) -> DataFrame:
@@ -87,7 +83,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hashed = digests.withColumn("hash", F.xxhash64("text_sha256"))
     n_rows = digests.count()
     n_slots = min(max_slots, 1 << max(10, math.ceil(math.log2(SLOTS_PER_ROW * n_rows + 1))))
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_slots(hashed.select("hash"), n_rows, n_slots) if n_rows else b"")
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_slots(hashed.select("hash"), n_slots) if n_rows else b"")
 
     @F.pandas_udf("boolean")
     def maybe_repeated(hashes: pd.Series) -> pd.Series:
