@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from timeledger.llm import exact_dedup, html_text, language, packing, pii, quality, simhash, unigram_counts, word_bpe
+from timeledger.llm import exact_dedup, html_text, language, packing, pii, quality, simhash, unigram_counts, vector_codes, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +62,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return word_bpe.round_trip(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector as a code of eight entries, with its error and that of its label."""
+    vectors = table(spark, folder, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    coded = vector_codes.encode(vectors.select("vec_id", "label", "embedding"), codebooks)
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("entries", lambda e: F.lpad(F.hex(e), 2, "0")), ""))
+    digest = F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", code.alias("code"), "error", "label_error", digest)
