@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeledger.llm import exact_dedup, html_text, language, packing, pii, quality, simhash, unigram_counts, vector_codes, word_bpe
+from timeledger.llm import cover_tree, exact_dedup, html_text, language, packing, pii, quality, simhash, unigram_counts, vector_codes, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     code = F.lower(F.array_join(F.transform("entries", lambda e: F.lpad(F.hex(e), 2, "0")), ""))
     digest = F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
     return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", code.alias("code"), "error", "label_error", digest)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors that links of a cosine of at least 0.95 connect."""
+    return cover_tree.similar_vectors(table(spark, folder, "embeddings"), cosine=0.95)
