@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from timeledger.session import checkpoint_root
-from timeledger.sources.csv import conform_feed, land_deliveries, read_csv_feed
+from timeledger.sources.csv import RejectedFile, conform_feed, land_deliveries, read_csv_feed, records
 
 EMPLOYEES = (
     "pesel,first_name,last_name,email,phone_number,department,position,salary_per_hour,employment_date\n"
@@ -62,9 +62,23 @@ def test_no_field_or_line_is_lost(spark):
 @pytest.mark.parametrize("content, reason", [
     ("", "no header"), ("2024-06-03,1,P,8\n", "no header"), ("date,date\nx,y\n", "repeated column"),
     ("date,bonus\nx,y\n", "unknown column 'bonus'"), ('date,pesel\n"x,1\n', "unclosed quote"),
+    ('date,pesel\n"1"x,2\n"3,4\n5,6\n7,8\n', "unclosed quote"), ('date,pesel\n1,"2""\n', "unclosed quote"),
 ])
 def test_rejected_files_are_quarantined(spark, content, reason):
     files = spark.createDataFrame([(1, 5, "work", content), (2, 5, "work", "date\n2024-06-03\n"), (3, 5, "other", "date\n1\n")], "file_id long, batch_id long, feed string, content string")
     root = f"{checkpoint_root(spark)}/tests/csv-{uuid.uuid4().hex[:8]}"
     assert [(r.file_id, r.date) for r in land_deliveries(files, root).collect()] == [(2, "2024-06-03")]
     assert {(r.file_id, r.rejected) for r in spark.read.parquet(f"{root}/quarantine").collect()} == {(1, reason), (3, "unknown feed")}
+
+
+def test_records_follow_the_quotes():
+    text = 'a,"b, ""c""\r\nd"e"f\r\n""\n  \n\n x ,\r"",\n g"h,"i"'
+    assert list(records(text)) == [["a", 'b, "c"\r\nde"f'], [""], [" x ", ""], ["", ""], [' g"h', "i"]]
+    with pytest.raises(RejectedFile, match="unclosed"):
+        list(records('a\n"1"x\n"open\nb'))
+
+
+def test_a_line_with_an_empty_quoted_value_counts(spark):
+    files = spark.createDataFrame([(1, 5, "work", 'date\n""\n2024-06-03\n  \n')], "file_id long, batch_id long, feed string, content string")
+    root = f"{checkpoint_root(spark)}/tests/csv-{uuid.uuid4().hex[:8]}"
+    assert [r.date for r in land_deliveries(files, root).orderBy("line_id").collect()] == [None, "2024-06-03"]

@@ -23,7 +23,9 @@ from timeledger.operators import constraints as C
 from timeledger.operators.ids import assign_dense_ids
 from timeledger.operators.seeds import missing_departments, missing_report_versions, seed_table
 from timeledger.plans import analytics as A
+from timeledger.plans import history as H
 from timeledger.plans import reports as R
+from timeledger.plans import tracing as T
 from timeledger.plans import validation as V
 from timeledger.plans.csv_ingest import ingest_deliveries
 from timeledger.plans.ingest import IngestOptions, IngestResult, plan_ingest
@@ -189,6 +191,33 @@ def ignored_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     return A.ignored_attribute_changes(accepted, run.state.clients, run.state.employees, read_lookup(spark, folder, "departments"))
 
 
+def employee_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each employee's record to a history table and read it back."""
+    run = ingested(spark, folder)
+    versions = H.employee_history(H.loaded_lines(run.state.lines["employee"], run.status, "employee"))
+    return Workspace(spark, name="history").save("employee_history", versions)
+
+
+def back_pay_due(spark: SparkSession, folder: str) -> DataFrame:
+    """What employees are owed because loads keep their first hourly rate."""
+    run = ingested(spark, folder)
+    lines = H.loaded_lines(run.state.lines["employee"], run.status, "employee")
+    return H.back_pay_due(run.tables["month_work"], run.tables["employees"], lines)
+
+
+def timesheet_line_fates(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and hours per batch by what became of them; every delivered line counts once."""
+    run = ingested(spark, folder)
+    fates = T.work_line_fates(run.state.lines["work"], run.status, run.tables["employees"], run.tables["month_work"])
+    return T.fate_totals(fates, T.lines_without_manifest(read_feed(spark, folder, "work"), "work", run.state.order))
+
+
+def correction_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines the next file of a period removed from and added to a refused one."""
+    run = ingested(spark, folder)
+    return T.changed_lines(run.state.lines, T.next_deliveries(run.state.order, run.status))
+
+
 # ------------------------------------------------------------ validation rules
 
 def _named(job, fn):

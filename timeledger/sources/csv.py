@@ -12,9 +12,9 @@ that is never closed gives no lines. It is reported with the reason instead.
 
 from __future__ import annotations
 
-import csv
-import io
+import re
 from collections.abc import Iterator
+from itertools import islice, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,8 @@ EXTRA = "extra_field"
 LINE_COLUMNS = [*dict.fromkeys(c for spec in FEED_SPECS.values() for c in spec.text_columns if c != EXTRA), EXTRA]
 #: A delivery's lines are numbered below this, after its batch id.
 LINES_PER_BATCH = 1 << 32
+#: Lines turned into columns at a time.
+LINES_PER_BLOCK = 10_000
 
 
 class RejectedFile(ValueError):
@@ -49,29 +51,46 @@ def conform_feed(df: DataFrame, feed: str) -> DataFrame:
     return df.select(*ids, *cols)
 
 
-def records(content: str, sep: str = ",") -> Iterator[list[str]]:
-    """The records of one file that have a field with more than spaces, or more than one field."""
-    csv.field_size_limit(2**31 - 1)
-    text = content.removeprefix("﻿")
-    try:
-        found = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep, strict=True))
-    except csv.Error as e:
-        if "end of data" in str(e):
-            raise RejectedFile("unclosed quote") from e
-        found = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep))  # text after a closing quote
-    return (r for r in found if len(r) > 1 or r and r[0].strip(" "))
+class OpenQuote(RejectedFile):
+    """A quote that is not closed; ``start`` is where its record begins."""
 
+    def __init__(self, start: int):
+        super().__init__("unclosed quote")
+        self.start = start
 
-def file_lines(content: str | None, feed: str | None, sep: str = ",") -> Iterator[dict[str, str | None]]:
-    """One file's lines, bound by its own header."""
+
+def field_pattern(sep: str) -> str:
+    """One field up to its separator: a quoted part, if any, and what follows it."""
+    plain = rf"[^{re.escape(sep)}\r\n]*+"
+    return rf'(?:"((?:[^"]++|"")*+)"({plain})|(?!")({plain}))'
+
+
+def records(text: str, sep: str = ",", at: int = 0) -> Iterator[list[str]]:
+    """The records of ``text`` from position ``at``, without empty and all-space lines.
+
+    A quote that opens a field must be closed, whatever comes before it; quotes
+    elsewhere are plain text.
+    """
+    field = re.compile(field_pattern(sep) + rf"({re.escape(sep)}|\r\n|[\r\n]|\Z)")
+    while at < len(text):
+        start, end, values = at, sep, []
+        while end == sep:
+            found = field.match(text, at)
+            if found is None:
+                raise OpenQuote(start)
+            quoted, rest, plain, end = found.groups()
+            values.append(plain if quoted is None else quoted.replace('""', '"') + rest)
+            at = found.end()
+        if len(values) > 1 or text[start:at].strip(" \r\n"):
+            yield values
+
+
+def bound_columns(header: list[str] | None, feed: str | None) -> list[str]:
+    """The feed's column for each name of a header."""
     if feed not in FEED_SPECS:
         raise RejectedFile("unknown feed")
     spec = FEED_SPECS[feed]
-    rows = records(content or "", sep)
-    header = next(rows, None)
-    if header is None:
-        raise RejectedFile("no header")
-    names = [spec.aliases.get(n, n) for n in (h.strip().lower() for h in header)]
+    names = [spec.aliases.get(n, n) for n in (h.strip().lower() for h in header or ())]
     known = {c for c in spec.text_columns if c != EXTRA}
     if not known.intersection(names):
         raise RejectedFile("no header")
@@ -79,34 +98,46 @@ def file_lines(content: str | None, feed: str | None, sep: str = ",") -> Iterato
         raise RejectedFile(f"unknown column {unknown[0]!r}")
     if len(set(names)) < len(names):
         raise RejectedFile("repeated column")
-    for row in rows:
-        line: dict[str, str | None] = {name: value or None for name, value in zip(names, row)}
-        if len(row) > len(names):
-            line[EXTRA] = sep.join(row[len(names) :])
-        yield line
+    return names
+
+
+def line_batches(rows: Iterator[list[str]], names: list[str], sep: str) -> Iterator[list[pa.Array]]:
+    """Blocks of lines as one array for each of ``LINE_COLUMNS``; empty values are null."""
+    width = len(names)
+    while block := list(islice(rows, LINES_PER_BLOCK)):
+        values = dict(zip(names, zip_longest(*(r[:width] for r in block), fillvalue=None)))
+        columns = [pa.array([v or None for v in values.get(c, ())] or [None] * len(block), pa.string()) for c in LINE_COLUMNS[:-1]]
+        yield [*columns, pa.array([sep.join(r[width:]) if len(r) > width else None for r in block], pa.string())]
 
 
 def parse_files(files: DataFrame, sep: str = ",") -> DataFrame:
     """Parse files given as ``file_id``, ``batch_id``, ``feed`` and ``content``.
 
     Returns one row per line with its ``line_no`` in the file and ``rejected`` NULL, and
-    one row per rejected file with the reason in ``rejected``. Files are the unit of
-    delivery, so each is parsed by one task.
+    one row per rejected file with the reason in ``rejected``. A file that is a value of a
+    table is parsed by one task; ``large_csv`` reads a file of any size in many.
     """
     names = ["feed", "batch_id", "file_id", "line_no", "rejected", *LINE_COLUMNS]
     types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), *[pa.string()] * len(LINE_COLUMNS)]
     arrow = pa.schema(list(zip(names, types)))
 
+    def lines(origin: list, content: str) -> Iterator[pa.RecordBatch]:
+        rows, first = records(content.removeprefix("\ufeff"), sep), 0
+        bound = bound_columns(next(rows, None), origin[0])
+        for columns in line_batches(rows, bound, sep):
+            count = len(columns[0])
+            repeated = [pa.repeat(pa.scalar(v, t), count) for v, t in zip(origin, types)]
+            yield pa.RecordBatch.from_arrays([*repeated, pa.array(range(first, first + count)), pa.nulls(count, pa.string()), *columns], schema=arrow)
+            first += count
+
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 file_id, batch_id, feed, content = (batch.column(c)[i].as_py() for c in range(4))
-                origin = {"feed": feed, "batch_id": batch_id, "file_id": file_id}
                 try:
-                    rows = [{**origin, "line_no": n, **line} for n, line in enumerate(file_lines(content, feed, sep))]
+                    yield from list(lines([feed, batch_id, file_id], content or ""))  # whole, since its end may reject it
                 except RejectedFile as e:
-                    rows = [{**origin, "rejected": str(e)}]
-                yield pa.RecordBatch.from_pylist(rows, arrow)
+                    yield pa.RecordBatch.from_pylist([{"feed": feed, "batch_id": batch_id, "file_id": file_id, "rejected": str(e)}], arrow)
 
     schema = "feed string, batch_id long, file_id long, line_no long, rejected string, " + ", ".join(f"`{c}` string" for c in LINE_COLUMNS)
     return files.select("file_id", "batch_id", "feed", "content").mapInArrow(run, schema)
