@@ -5,17 +5,14 @@ each line knows its text, how many tags and link characters it had, and the
 containers it lies in. Elements that are no article by tag or role (menus, footers,
 scripts) or that are hidden are left out as they stream by.
 
-A class or id (adverts, notices, reader comments) only makes an element suspect, as
-wrappers of the whole page are often named after something that they also hold. Once
-the page is read, suspect elements are left out, but for those that hold an article
-or most of the page's text. Beside an article element, size says nothing for an
-element with no other name: an advert or the comments can be longer than the article.
-
-The text-to-tag ratios of the remaining lines are smoothed with a Gaussian, and
-lines above the standard deviation form the content regions. The smallest
-container that holds all of them and all headings is taken as the article; an
-article or main element is always taken whole. Its short lines belong to it too; of
-the rest only lines that are mostly links and lie outside the regions are left out.
+The text-to-tag ratios of the lines, links not counted, are smoothed with a Gaussian,
+and lines above the standard deviation form the content regions. They decide which
+part of the page is the article: its article elements, if they hold most of the regions,
+or else the smallest container that holds nearly all of them and every line beside them.
+That part is taken whole, with its short lines and lists of links.
+
+An element whose class or id says nothing but that it is an advert, a notice, reader
+comments or the like is left out, unless the article lies in it.
 """
 
 from __future__ import annotations
@@ -42,10 +39,14 @@ BOILERPLATE = frozenset(
     "footer masthead topbar toolbar cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login "
     "share sharing social related recommended trending comment comments respond reply replies disqus discussion widget search pagination pager".split()
 )
+#: Words that say nothing more when they come with one of those.
+NEUTRAL = frozenset("area articles bar block bottom box button buttons container inner item items left links list outer panel posts right section slot top unit wrap wrapper".split())
 #: Those that count for an article element too, as single comments are often marked up as articles.
 COMMENTS = frozenset(("comment", "comments"))
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: A container that holds this part of the regions leaves out its neighbours.
+NEARLY_ALL = 0.9
 KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
@@ -73,7 +74,7 @@ class LineReader(HTMLParser):
         self.open: list[Element] = []
         self.n_open: Counter[str] = Counter()
         self.outer = [0]  # for each container, numbered as they open, the one around it
-        self.suspects: dict[int, bool] = {}  # container, and whether it has another class or id too
+        self.suspects: set[int] = set()
         self.articles: set[int] = set()
         self.inside = 0
         self.hidden = self.links = self.headings = 0
@@ -94,12 +95,16 @@ class LineReader(HTMLParser):
                 return True
         return False
 
-    def hinted_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> list[bool]:
-        """For each class and id, whether it hints at something other than the article."""
+    def is_suspect(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether a class or id is made of words that name something other than the article."""
         if tag in ("body", "html"):
-            return []
+            return False
         hints = COMMENTS if tag in ARTICLES else BOILERPLATE
-        return [any(p.lower() in hints for p in NAME_PARTS.findall(name)) for k, v in attrs if k in ("class", "id") and v for name in v.split()]
+        for name in (name for k, v in attrs if k in ("class", "id") and v for name in v.split()):
+            words = {p.lower() for p in NAME_PARTS.findall(name)}
+            if words & hints and words <= hints | NEUTRAL:
+                return True
+        return tag == "form"
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -111,8 +116,7 @@ class LineReader(HTMLParser):
             return
         if tag == "p":
             self.close_element("p", ("p",))
-        left_out, hinted = self.is_left_out(tag, attrs), self.hinted_names(tag, attrs)
-        suspect = tag == "form" or any(hinted)
+        left_out, suspect = self.is_left_out(tag, attrs), self.is_suspect(tag, attrs)
         self.open.append(Element(tag, left_out, suspect or tag in CONTAINERS))
         self.n_open[tag] += 1
         self.hidden += left_out
@@ -122,7 +126,7 @@ class LineReader(HTMLParser):
             self.outer.append(self.inside)
             self.inside = len(self.outer) - 1
             if suspect:
-                self.suspects[self.inside] = not all(hinted)
+                self.suspects.add(self.inside)
             elif tag in ARTICLES and not self.hidden:
                 self.articles.add(self.inside)
             if tag not in INLINE:
@@ -172,64 +176,75 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), KERNEL)[2:-2]
 
 
+def summed(own: list[float], outer: list[int]) -> list[float]:
+    """For each container the sum over itself and all that it holds."""
+    total = own.copy()
+    for c in range(len(outer) - 1, 0, -1):  # inner containers have higher numbers than those around them
+        total[outer[c]] += total[c]
+    return total
+
+
 def left_out_by_name(reader: LineReader) -> list[bool]:
-    """For each container, whether it is or lies in a suspect element that is not the article or around it."""
+    """For each container, whether it is or lies in a suspect element without an article; none, if that is the whole page."""
     outer = reader.outer
-    own = [0] * len(outer)
-    for line in reader.lines:
-        for c, linked, text in line.pieces:
-            own[c] += 0 if linked else len(text.strip())
-    held, has_article = own.copy(), [c in reader.articles for c in range(len(outer))]
-    in_article = has_article.copy()
-    for c in range(len(outer) - 1, 0, -1):  # inner containers have higher numbers than those around them
-        held[outer[c]] += held[c]
-        has_article[outer[c]] |= has_article[c]
-    no_article = not any(held[c] for c in reader.articles)
+    articles = summed([c in reader.articles for c in range(len(outer))], outer)
     out = [False] * len(outer)
     for c in range(1, len(outer)):
-        in_article[c] |= in_article[outer[c]]
-        if c in reader.suspects and not has_article[c]:
-            size_counts = no_article or in_article[c] or reader.suspects[c]
-            out[c] = not (size_counts and 2 * held[c] > held[0])
-        out[c] |= out[outer[c]]
-    return out if any(n and not o for n, o in zip(own, out)) else [False] * len(outer)
+        out[c] = out[outer[c]] or c in reader.suspects and not articles[c]
+    seen = any(not out[c] and text.strip() for line in reader.lines for c, _, text in line.pieces)
+    return out if seen else [False] * len(outer)
+
 
+def article_parts(reader: LineReader, content: list[float], needed: set[int]) -> list[bool]:
+    """For each container, whether it belongs to the article.
 
-def article_containers(needed: list[int], reader: LineReader) -> range:
-    """The innermost container around all ``needed`` ones that lies in no article element: its number and those within it."""
+    ``content`` is the text of the content regions that lie directly in each container;
+    ``needed`` are those with a region or heading of their own.
+    """
     outer = reader.outer
-    last = list(range(len(outer)))
-    for c in range(len(outer) - 1, 0, -1):
-        last[outer[c]] = max(last[outer[c]], last[c])
-    c = article = max(c for c in range(min(needed) + 1) if last[c] >= max(needed))
-    while c:
-        if c in reader.articles:
-            article = c
-        c = outer[c]
-    return range(article, last[article] + 1)
+    held = summed(content, outer)
+    inside = [False] * len(outer)
+    for c in range(1, len(outer)):
+        inside[c] = inside[outer[c]] or c in reader.articles and held[c] > 0
+    if 2 * sum(x for x, i in zip(content, inside) if i) >= held[0]:
+        return inside
+    heaviest = [0] * len(outer)
+    for c in range(1, len(outer)):
+        if held[c] > held[heaviest[outer[c]]] or not heaviest[outer[c]]:
+            heaviest[outer[c]] = c
+    top = 0
+    while top not in needed and heaviest[top] and held[heaviest[top]] >= NEARLY_ALL * held[top]:
+        top = heaviest[top]
+    inside = [c == top for c in range(len(outer))]
+    for c in range(top + 1, len(outer)):
+        inside[c] = inside[outer[c]]
+    return inside
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, one per line; empty if the page has none."""
+    """The article's blocks in page order, one per line; empty if the page has no text but links."""
     reader = LineReader()
     reader.feed(html)
     reader.close()
     out = left_out_by_name(reader)
-    lines, texts, links = [], [], []
+    lines, texts, plain = [], [], []
     for line in reader.lines:
         pieces = [(linked, text) for c, linked, text in line.pieces if not out[c]]
         if text := " ".join("".join(text for _, text in pieces).split()):
             lines.append(line)
             texts.append(text)
-            links.append(sum(len(text.strip()) for linked, text in pieces if linked))
+            plain.append(max(0, len(text) - sum(len(text.strip()) for linked, text in pieces if linked)))
     if not lines:
         return ""
-    sizes, link_chars = np.array(list(map(len, texts)), float), np.array(links)
-    ratios = smoothed((sizes - link_chars).clip(0) / np.array([max(line.tags, 1) for line in lines]))
-    content = ratios >= min(ratios.std(), ratios.max())
-    mostly_text = 2 * link_chars <= sizes
-    article = article_containers([line.inside for line, region, plain in zip(lines, content, mostly_text) if region or line.heading and plain], reader)
-    return "\n".join(text for line, text, wanted in zip(lines, texts, content | mostly_text) if line.inside in article and wanted)
+    ratios = smoothed(np.array(plain, float) / np.array([max(line.tags, 1) for line in lines]))
+    regions = (ratios > 0) & (ratios >= min(ratios.std(), ratios.max()))
+    if not regions.any():
+        return ""
+    content = [0.0] * len(reader.outer)
+    for line, size, region in zip(lines, plain, regions):
+        content[line.inside] += size * region
+    article = article_parts(reader, content, {line.inside for line, region in zip(lines, regions) if region or line.heading})
+    return "\n".join(text for line, text in zip(lines, texts) if article[line.inside])
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
