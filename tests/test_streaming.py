@@ -11,6 +11,7 @@ from timeledger.plans.runner import run_ingest, warehouse_tables
 from timeledger.schemas import FEED_SPECS
 from timeledger.session import checkpoint_root
 from timeledger.sources.landing import Landing, read_feed, read_lookup
+from timeledger.plans.workspace import Workspace
 from timeledger.streaming.ingest import landed_batches, read_alerts, read_project_month_hours, stream_ingest
 from timeledger.streaming.landing import feed_stream, land_deduplicated
 
@@ -71,6 +72,7 @@ def test_landing_dedup_passes_late_copies_once(spark):
     land_deduplicated(spark, feed_stream(spark, f"{folder}/in", "work"), out, ckpt)
     got = sorted(r.line_id for r in spark.read.parquet(out).collect())
     assert got == [1, 2, 3]
+    assert not Workspace(spark, ckpt).exists("state")  # nothing is kept but the landed lines
 
 
 def test_batch_waits_for_files_that_come_after_its_manifest_row(spark, small_landing):
@@ -90,6 +92,34 @@ def test_batch_waits_for_files_that_come_after_its_manifest_row(spark, small_lan
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
 
 
+def test_late_lines_reopen_their_batch_and_those_after_it(spark, small_landing):
+    """Half of an early timesheet file and all of a later project file come after every batch has run."""
+    folder, root = _fresh(spark, "reopen"), _fresh(spark, "reopen-stream")
+    late = {"work": F.col("line_id") % 2 == 0, "project": F.lit(True)}
+    manifest = read_lookup(spark, small_landing, "feed_batches").orderBy("run_at", "batch_id").limit(5)
+    batches = [r.batch_id for r in manifest.orderBy("run_at", "batch_id").collect()]
+    manifest.coalesce(1).write.parquet(f"{folder}/feed_batches.parquet")
+    read_lookup(spark, small_landing, "departments").coalesce(1).write.parquet(f"{folder}/departments.parquet")
+    held_back = {"work": batches[1], "project": batches[3]}
+    for feed, spec in FEED_SPECS.items():
+        lines = read_feed(spark, small_landing, feed).where(F.col("batch_id").isin(batches))
+        later = (F.col("batch_id") == held_back.get(feed, -1)) & late.get(feed, F.lit(False))
+        lines.where(~later).coalesce(1).write.parquet(f"{folder}/{spec.table}.parquet")
+    first = {(r.batch_id, r.feed): r.outcome for r in stream_ingest(spark, folder, root, last_delivery_complete=True).collect()}
+    for feed, batch in held_back.items():
+        rows = read_feed(spark, small_landing, feed).where((F.col("batch_id") == batch) & late[feed])
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/{FEED_SPECS[feed].table}.parquet")
+    got = stream_ingest(spark, folder, root)
+    batch_root = _fresh(spark, "reopen-batch")
+    want = run_ingest(spark, Landing.from_folder(spark, folder), batch_root)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    assert {(r.batch_id, r.feed): r.outcome for r in got.collect()} != first
+    b, s = warehouse_tables(spark, batch_root), warehouse_tables(spark, root)
+    for table in b:
+        cols = sorted(b[table].columns)
+        assert sorted(map(tuple, s[table].select(*cols).collect()), key=str) == sorted(map(tuple, b[table].select(*cols).collect()), key=str), table
+
+
 def test_missing_file_counts_as_empty_once_a_later_batch_lands(spark):
     manifest = spark.createDataFrame([(1, 10), (2, 20), (3, 30), (4, 40)], "batch_id long, run_at long")
     lines = lambda *batches: spark.createDataFrame([(b,) for b in batches], "batch_id long")

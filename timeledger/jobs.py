@@ -20,6 +20,7 @@ from timeledger.functions.dates import parse_date
 from timeledger.functions.emails import is_valid_email
 from timeledger.functions.numbers import number_rejected, parse_number
 from timeledger.operators import constraints as C
+from timeledger.operators.broadcast import release_checked
 from timeledger.operators.ids import assign_dense_ids
 from timeledger.operators.seeds import missing_departments, missing_report_versions, seed_table
 from timeledger.plans import analytics as A
@@ -30,6 +31,8 @@ from timeledger.plans import validation as V
 from timeledger.plans.csv_ingest import ingest_deliveries
 from timeledger.plans.ingest import IngestOptions, IngestResult, plan_ingest
 from timeledger.plans.lines import feed_lines, run_order
+from timeledger.plans.report_checks import document_validity
+from timeledger.plans.routines import INVOICE_ROUTINE, run_requests, with_routine
 from timeledger.plans.runner import IngestStopped, run_ingest
 from timeledger.plans.workspace import Workspace
 from timeledger.schemas import FEED_SPECS, FEEDS, LOOKUPS
@@ -54,6 +57,7 @@ def ingested(spark: SparkSession, folder: str, options: IngestOptions | None = N
     if key not in _RUNS:
         configure(spark)
         _RUNS[key] = plan_ingest(Landing.from_folder(spark, folder), Workspace(spark, name="ingest"), None, options)
+        release_checked()  # all results are written by now
     return _RUNS[key]
 
 
@@ -230,43 +234,47 @@ def _rule(fn):
     return _named(lambda spark, folder: fn(_run_state(spark, folder)), fn)
 
 
-def _line_rule(fn, *feeds: str, manifest: bool = False):
+def _line_rule(fn, *feeds: str, manifest: bool = False, copies: str = "first"):
     """A job listing the offenders of a rule that reads only the lines of ``feeds``.
 
     Nothing is ingested. With ``manifest`` the lines also know when their batch ran.
+    ``copies`` says when redelivered copies of a line go: ``first`` for rules that count
+    lines, ``last`` for those that judge each line alone, so that only offenders are
+    shuffled, and ``never`` where copies change nothing.
     """
 
     def job(spark: SparkSession, folder: str) -> DataFrame:
         configure(spark)
         order = run_order(read_lookup(spark, folder, "feed_batches")) if manifest else None
-        lines = {feed: feed_lines(read_feed(spark, folder, feed), feed, order) for feed in feeds}
-        return fn(V.RunState(order=order, departments=read_lookup(spark, folder, "departments"), lines=lines))
+        lines = {feed: feed_lines(read_feed(spark, folder, feed), feed, order, copies == "first") for feed in feeds}
+        found = fn(V.RunState(order=order, departments=read_lookup(spark, folder, "departments"), lines=lines))
+        return found.dropDuplicates([c for c in ("feed", "line_id", "column_name") if c in found.columns]) if copies == "last" else found
 
     return _named(job, fn)
 
 
-clients_empty = _line_rule(V.empty_file("client"), "client", manifest=True)
-projects_empty = _line_rule(V.empty_file("project"), "project", manifest=True)
-employees_empty = _line_rule(V.empty_file("employee"), "employee", manifest=True)
-work_empty = _line_rule(V.empty_file("work"), "work", manifest=True)
-feed_missing_values = _line_rule(V.all_missing_values, *FEEDS)
+clients_empty = _line_rule(V.empty_file("client"), "client", manifest=True, copies="never")
+projects_empty = _line_rule(V.empty_file("project"), "project", manifest=True, copies="never")
+employees_empty = _line_rule(V.empty_file("employee"), "employee", manifest=True, copies="never")
+work_empty = _line_rule(V.empty_file("work"), "work", manifest=True, copies="never")
+feed_missing_values = _line_rule(V.all_missing_values, *FEEDS, copies="last")
 clients_duplicate_nip = _line_rule(V.clients_duplicate_nip, "client")
-clients_vat_out_of_range = _line_rule(V.clients_vat_out_of_range, "client")
-clients_invalid_email = _line_rule(V.clients_invalid_email, "client")
-projects_bad_date_range = _line_rule(V.projects_bad_date_range, "project", manifest=True)
+clients_vat_out_of_range = _line_rule(V.clients_vat_out_of_range, "client", copies="last")
+clients_invalid_email = _line_rule(V.clients_invalid_email, "client", copies="last")
+projects_bad_date_range = _line_rule(V.projects_bad_date_range, "project", manifest=True, copies="last")
 projects_unknown_client = _rule(V.projects_unknown_client)
 projects_duplicate_name = _line_rule(V.projects_duplicate_name, "project")
 ambiguous_lookups = _rule(V.ambiguous_lookups)
-employees_ragged_lines = _line_rule(V.employees_ragged_lines, "employee")
+employees_ragged_lines = _line_rule(V.employees_ragged_lines, "employee", copies="last")
 employees_duplicate_pesel = _line_rule(V.employees_duplicate_pesel, "employee")
-employees_unknown_department = _line_rule(V.employees_unknown_department, "employee")
+employees_unknown_department = _line_rule(V.employees_unknown_department, "employee", copies="last")
 work_missing_employees = _rule(V.work_missing_employees)
 work_duplicate_days = _line_rule(V.work_duplicate_days, "work")
-work_future_days = _line_rule(V.work_future_days, "work", manifest=True)
-work_outside_period = _line_rule(V.work_outside_period, "work", manifest=True)
-work_mixed_months = _line_rule(V.work_mixed_months, "work")
+work_future_days = _line_rule(V.work_future_days, "work", manifest=True, copies="last")
+work_outside_period = _line_rule(V.work_outside_period, "work", manifest=True, copies="last")
+work_mixed_months = _line_rule(V.work_mixed_months, "work", copies="never")
 work_unknown_project = _rule(V.work_unknown_project)
-work_excess_hours = _line_rule(V.work_excess_hours, "work")
+work_excess_hours = _line_rule(V.work_excess_hours, "work", copies="last")
 work_excess_daily_hours = _line_rule(V.work_excess_daily_hours, "work")
 
 
@@ -276,27 +284,19 @@ def _distinct_feed(spark, folder, feed):
     return distinct_lines(read_feed(spark, folder, feed))
 
 
+def _parsed_texts(spark: SparkSession, folder: str, feed: str, columns: tuple[str, ...], value, rejected) -> DataFrame:
+    """One row per distinct line and column: its text, what it parses to, and whether it was rejected."""
+    items = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"), value(F.col(c)).alias("value"), rejected(F.col(c)).alias("rejected")) for c in columns))
+    return _distinct_feed(spark, folder, feed).select(F.lit(feed).alias("feed"), "line_id", F.inline(items))
+
+
 def parse_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    parts = []
-    for feed in ("client", "employee", "work"):
-        for c in FEED_SPECS[feed].numbers:
-            parts.append(_distinct_feed(spark, folder, feed).select(
-                F.lit(feed).alias("feed"), "line_id", F.lit(c).alias("column_name"), F.col(c).alias("text"),
-                parse_number(F.col(c)).alias("value"), number_rejected(F.col(c)).alias("rejected"),
-            ))
-    return _union(parts)
+    return _union([_parsed_texts(spark, folder, f, FEED_SPECS[f].numbers, parse_number, number_rejected) for f in ("client", "employee", "work")])
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
-    parts = []
-    for feed in ("project", "employee", "work"):
-        for c in FEED_SPECS[feed].dates:
-            parsed = parse_date(F.col(c))
-            parts.append(_distinct_feed(spark, folder, feed).select(
-                F.lit(feed).alias("feed"), "line_id", F.lit(c).alias("column_name"), F.col(c).alias("text"),
-                parsed.alias("value"), (F.col(c).isNotNull() & parsed.isNull()).alias("rejected"),
-            ))
-    return _union(parts)
+    rejected = lambda text: text.isNotNull() & parse_date(text).isNull()
+    return _union([_parsed_texts(spark, folder, f, FEED_SPECS[f].dates, parse_date, rejected) for f in ("project", "employee", "work")])
 
 
 def screen_emails(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,6 +461,20 @@ def generate_requested_reports(spark: SparkSession, folder: str, out: str | None
     return answers
 
 
+def monthly_report_xml_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every published month document back and compare it with the month's payroll."""
+    t, periods = _tables(spark, folder), _periods(spark, folder)
+    payroll = R.payroll_exact_all_months(t["month_work"], t["employees"], t["projects"], periods)
+    return document_validity(publish_month_reports(spark, folder), payroll, periods)
+
+
+def run_registered_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Register the client invoice as a report type, then run the routine behind each request."""
+    registry = Workspace(spark, name="registry").save("report_schemas", with_routine(read_lookup(spark, folder, "report_schemas"), "invoice", INVOICE_ROUTINE))
+    resolved = R.resolve_versions(read_lookup(spark, folder, "report_requests"), registry)
+    return run_requests(resolved, _tables(spark, folder), _periods(spark, folder), out or scratch_path(spark, "registered-reports"))
+
+
 # -------------------------------------------------------------------- analytics
 
 def department_month_cost(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,16 @@ def first_occurrences(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return first.select(*key, *[F.col(f"_first._p_{c}").alias(c) for c in payload])
 
 
+def first_of_nearly_unique(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As ``first_occurrences``, for keys that few rows share.
+
+    Combining rows before the shuffle would save nothing there, so they are
+    shuffled once and sorted once.
+    """
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.repartition(*key).withColumn("_number", number).where("_number = 1").drop("_number")
+
+
 def not_yet_loaded(new_rows: DataFrame, loaded: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``new_rows`` whose ``key`` is absent from ``loaded``."""
     return new_rows.join(loaded.select(*key), list(key), "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeledger.operators.seeds import missing_departments, missing_report_versions, seed_table
@@ -19,6 +19,27 @@ def delivery_faults(lines: DataFrame, quarantine: DataFrame, feed: str) -> DataF
     return rejected.union(lines.where((F.col("feed") == feed) & F.col(EXTRA).isNotNull()).select(*offender(0, "ragged_line", EXTRA)))
 
 
+def seeded_departments(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse's departments; it and the report versions are seeded on first use."""
+    for table, schema, missing in (("report_schemas", REPORT_SCHEMAS, missing_report_versions), ("departments", DEPARTMENTS, missing_departments)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{root}/{table}")
+        stored = seed_table(spark, f"{root}/{table}", missing)
+    return stored
+
+
+def csv_landing(lines: DataFrame, quarantine: DataFrame, manifest: DataFrame, departments: DataFrame) -> Landing:
+    """Landed CSV lines and what was wrong with their files, as inputs of the ingest."""
+    feeds = {f: lines.where(F.col("feed") == f).select("line_id", "batch_id", *FEED_SPECS[f].text_columns) for f in FEEDS}
+    return Landing(manifest, departments, feeds, {f: delivery_faults(lines, quarantine, f) for f in FEEDS})
+
+
+def with_delivered(status: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the numbers of ``files`` and ``lines`` delivered to the ingest's status rows."""
+    count = lambda rows, name: rows.groupBy("batch_id", "feed").agg(F.count("*").alias(name))
+    counted = status.join(count(files, "files"), ["batch_id", "feed"], "left").join(count(lines, "lines"), ["batch_id", "feed"], "left")
+    return counted.select("batch_id", "feed", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("files", "lines")), "outcome", "rule", "offenders", "rows_added")
+
+
 def ingest_deliveries(files: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     """Land the files, seed the lookups and ingest every batch of the manifest into ``root``.
 
@@ -27,14 +48,5 @@ def ingest_deliveries(files: DataFrame, manifest: DataFrame, root: str) -> DataF
     """
     spark = files.sparkSession
     lines = land_deliveries(files, f"{root}/landing")
-    quarantine = spark.read.parquet(f"{root}/landing/quarantine")
-    spark.createDataFrame([], DEPARTMENTS).write.parquet(f"{root}/departments")
-    departments = seed_table(spark, f"{root}/departments", missing_departments)
-    spark.createDataFrame([], REPORT_SCHEMAS).write.parquet(f"{root}/report_schemas")
-    seed_table(spark, f"{root}/report_schemas", missing_report_versions)
-    feeds = {f: lines.where(F.col("feed") == f).select("line_id", "batch_id", *FEED_SPECS[f].text_columns) for f in FEEDS}
-    faults = {f: delivery_faults(lines, quarantine, f) for f in FEEDS}
-    status = run_ingest(spark, Landing(manifest, departments, feeds, faults), root)
-    count = lambda rows, name: rows.groupBy("batch_id", "feed").agg(F.count("*").alias(name))
-    counted = status.join(count(files, "files"), ["batch_id", "feed"], "left").join(count(lines, "lines"), ["batch_id", "feed"], "left")
-    return counted.select("batch_id", "feed", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("files", "lines")), "outcome", "rule", "offenders", "rows_added")
+    landing = csv_landing(lines, spark.read.parquet(f"{root}/landing/quarantine"), manifest, seeded_departments(spark, root))
+    return with_delivered(run_ingest(spark, landing, root), files, lines)

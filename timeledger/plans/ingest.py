@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeledger.operators.broadcast import checked_broadcast
-from timeledger.operators.firsts import first_occurrences, not_yet_loaded
+from timeledger.operators.firsts import first_occurrences, first_of_nearly_unique, not_yet_loaded
 from timeledger.operators.ids import assign_dense_ids
 from timeledger.plans.lines import parsed_lines, run_order, value_col
 from timeledger.plans.validation import RunState, feed_offenders, gate, rules_for
@@ -46,6 +46,8 @@ KEYS = {
     "employees": ["pesel", "first_name", "last_name"],
     "month_work": ["pesel", "date", "project_name"],
 }
+#: The timesheet table is partitioned by month, so that a month's reports read one month.
+WORK_COLUMNS = (*MONTH_WORK_COLUMNS, "month")
 PLACEHOLDER_DESCRIPTION = "No description"
 
 
@@ -168,14 +170,14 @@ def resolved_work(lines: DataFrame, ok: DataFrame, employees: DataFrame, project
 
 def new_month_work(lines, ok, employees, projects, existing: DataFrame | None, materialize) -> DataFrame:
     rows = resolved_work(lines, ok, employees, projects)
-    first = first_occurrences(rows, KEYS["month_work"], ["first_seq", "line_id"])
+    first = first_of_nearly_unique(rows, KEYS["month_work"], ["first_seq", "line_id"]).withColumn("month", F.date_format("date", "yyyyMM"))
     if existing is not None:
         # Only the months this run touches can hold the same key; as a plain
         # list (of months, not rows) they prune the loaded table's partitions.
         month = F.date_format(value_col("date"), "yyyyMM")
         months = [r[0] for r in _accepted(lines, ok).select(month).distinct().collect() if r[0]]
         first = not_yet_loaded(first, existing.where(F.col("month").isin(months)), KEYS["month_work"])
-    return _with_ids(first, existing, MONTH_WORK_COLUMNS, materialize)
+    return _with_ids(first, existing, WORK_COLUMNS, materialize)
 
 
 def _ok_after(gate_df: DataFrame, prior_ok: DataFrame | None) -> DataFrame:
@@ -226,7 +228,7 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
         ok[feed] = _ok_after(gates[feed], prior)
         prior = ok[feed]
         table = TABLE_OF[feed]
-        tag = lambda df, t=table: ws.save(f"numbered_{t}", df)
+        tag = lambda df, t=table: ws.save(f"numbered_{t}", df, ["month"] if t == "month_work" else None)
         if feed == "client":
             rows = new_clients(lines[feed], ok[feed], old[table], tag)
             cols = CLIENTS_COLUMNS
@@ -238,7 +240,7 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
             cols = EMPLOYEES_COLUMNS
         else:
             rows = new_month_work(lines[feed], ok[feed], st.employees, st.projects, old[table], tag)
-            cols = MONTH_WORK_COLUMNS
+            cols = WORK_COLUMNS
         new[table] = rows
         if feed != "work":
             state = _append(old[table], new[table], cols)
@@ -262,7 +264,7 @@ def plan_ingest(landing: Landing, ws: Workspace, existing: dict[str, DataFrame]
         "clients": st.clients,
         "projects": st.projects,
         "employees": st.employees,
-        "month_work": _append(old["month_work"], new["month_work"], MONTH_WORK_COLUMNS),
+        "month_work": _append(old["month_work"], new["month_work"], WORK_COLUMNS),
     }
     return IngestResult(
         state=st, gates=all_gates, offenders=all_offenders, status=status, new_rows=new, tables=tables,

@@ -53,12 +53,13 @@ def parsed_lines(feed_rows: DataFrame, feed: str, order: DataFrame, number_mode:
     return with_parsed(lines, feed, number_mode)
 
 
-def feed_lines(feed_rows: DataFrame, feed: str, order: DataFrame | None = None) -> DataFrame:
-    """All distinct lines of one feed, parsed, also those of batches that no manifest row names.
+def feed_lines(feed_rows: DataFrame, feed: str, order: DataFrame | None = None, distinct: bool = True) -> DataFrame:
+    """All lines of one feed, parsed, also those of batches that no manifest row names.
 
-    With ``order`` each line gets its batch's run context, or nulls.
+    With ``order`` each line gets its batch's run context, or nulls. Without ``distinct``
+    redelivered copies stay, for a caller that first picks a few lines.
     """
-    lines = distinct_lines(feed_rows)
+    lines = distinct_lines(feed_rows) if distinct else feed_rows
     if order is not None:
         lines = lines.join(F.broadcast(order.select("batch_id", "seq", "run_at", "period")), "batch_id", "left")
     return with_parsed(lines, feed)

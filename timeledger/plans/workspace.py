@@ -29,7 +29,8 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read.schema(df.schema) if partition_by else self.spark.read  # partition values keep their type
+        return reader.parquet(self.path(name))
 
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

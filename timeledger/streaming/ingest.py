@@ -5,7 +5,8 @@ Each call lands what is new, first the manifest, then the four feeds
 over the batches that the warehouse has not finished. Files may arrive after
 their manifest row: a batch waits until every feed has a line of it. Batches are
 sent in run order, so once a later one has begun to land, a file still missing
-was delivered empty, and the batch runs without it.
+counts as empty, and the batch runs without it. If more of a finished batch lands
+after all, it runs again, and so do the batches after it.
 
 The ingest commits a batch's tables, refusal alerts and monthly hours together,
 so a restart after a crash neither loses nor repeats any of them.
@@ -62,11 +63,12 @@ def stream_ingest(spark: SparkSession, landing_folder: str, root: str, options:
         spec = FEED_SPECS[feed]
         land_deduplicated(spark, feed_stream(spark, landing_folder, feed), _landing_path(root, spec.table), f"{root}/_streams/{spec.table}")
         feeds[feed] = spark.read.schema(spec.schema).parquet(_landing_path(root, spec.table))
-    done = Warehouse(spark, root).read("ingest_status")
-    if done is not None:
-        manifest = manifest.join(F.broadcast(done.select("batch_id").distinct()), "batch_id", "left_anti")
-    arrived = manifest if last_delivery_complete else landed_batches(manifest, feeds)
-    status = run_ingest(spark, Landing(arrived, read_lookup(spark, landing_folder, "departments"), feeds), root, options)
+    arrived = manifest
+    if not last_delivery_complete:
+        done, arrived = Warehouse(spark, root).read("ingest_status"), landed_batches(manifest, feeds)
+        if done is not None:
+            arrived = manifest.join(F.broadcast(arrived.select("batch_id").union(done.select("batch_id")).distinct()), "batch_id", "left_semi")
+    status = run_ingest(spark, Landing(arrived, read_lookup(spark, landing_folder, "departments"), feeds), root, options, reopen=True)
     return status.select(*STATUS_COLUMNS)
 
 

@@ -1,15 +1,15 @@
 """Landing streams: feed lines arrive as files and are passed on once each.
 
-A redelivered line carries the same ``line_id`` (and every value) as the
-original, however late it arrives, so deduplication keeps every seen
-``line_id`` in the streaming state store. There is no event time to bound
-that state with a watermark; on a cluster use the RocksDB state store
-provider, which keeps state on local disk and checkpoints it incrementally.
+A redelivered line carries the same ``line_id`` (and every value) as the original,
+however late it arrives. What has landed already is looked up in the landing table
+itself, which is partitioned by batch: only the batches that new lines belong to are
+read, and no stream state grows with history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timeledger.schemas import FEED_SPECS, LOOKUPS
 
@@ -45,18 +45,31 @@ def manifest_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return table_stream(spark, folder, "feed_batches", LOOKUPS["feed_batches"], max_files_per_trigger)
 
 
-def deduplicated(lines: DataFrame) -> DataFrame:
-    """Each ``line_id`` once, whenever its copies arrive."""
-    return lines.dropDuplicates(["line_id"])
-
-
 def land_deduplicated(spark: SparkSession, lines: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append each new line once to the Parquet landing table at ``out_path``.
 
     Runs every available file to completion (``availableNow``); started again
-    with the same checkpoint it continues where it stopped.
+    with the same checkpoint it continues where it stopped. If it stopped while
+    appending, the lines that are there already are not appended again.
     """
-    land_stream(deduplicated(lines), out_path, checkpoint)
+
+    def append(rows: DataFrame, _: int) -> None:
+        append_new(rows, out_path, "line_id")
+
+    lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the table lacks, each once; rows of one key share their ``batch_id``."""
+    kept = rows.persist()
+    try:
+        kept.limit(0).write.mode("append").partitionBy("batch_id").parquet(path)  # the table may be new
+        batches = [r.batch_id for r in kept.select("batch_id").distinct().collect()]  # at most one per delivery
+        landed = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("batch_id").isin(*batches) | F.col("batch_id").isNull())
+        new = kept.dropDuplicates([key]).join(landed.select(key), key, "left_anti")
+        new.select(*rows.columns).write.mode("append").partitionBy("batch_id").parquet(path)
+    finally:
+        kept.unpersist()
 
 
 def land_stream(rows: DataFrame, out_path: str, checkpoint: str) -> None:
