@@ -1,12 +1,14 @@
 """Documents read back, and requests answered by their registered routine."""
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import data_dir
 from timeledger import jobs
 from timeledger.plans import reports as R
 from timeledger.plans.report_checks import document_validity
-from timeledger.plans.routines import Routine, run_requests, with_routine
+from timeledger.plans.routines import INVOICE_ROUTINE, Routine, run_requests, with_routine
 from timeledger.sources.landing import read_lookup
 
 
@@ -34,10 +36,11 @@ def test_damage_is_reported(spark, folder):
     made = [t[name] for name in ("month_work", "employees", "projects")]
     documents = {r.report_month: r.document for r in R.month_documents(*made, periods).collect()}
     end = "</work_entry>"
-    first = documents["202404"][documents["202404"].index("<work_entry>") : documents["202404"].index(end) + len(end)]
+    second = documents["202404"].index(f"{end}<work_entry>") + len(end)  # its project keeps the first
+    entry = documents["202404"][second : documents["202404"].index(end, second) + len(end)]
     documents["202403"] = documents["202403"][:-9]
-    documents["202404"] = documents["202404"].replace(first, "", 1)
-    documents["202405"] = documents["202405"].replace(end, end + first, 1)
+    documents["202404"] = documents["202404"].replace(entry, "", 1)
+    documents["202405"] = documents["202405"].replace(end, end + entry, 1)
     documents["202406"] = documents["202406"].replace("<first_name>", "<first_name>&#32;", 1)
     del documents["202408"]
     table = spark.createDataFrame(list(documents.items()), "report_month string, document string")
@@ -66,8 +69,17 @@ def test_requests_run_their_routine(spark, folder, tmp_path):
         total = rows["total" if q.report_type == "invoice" else "salary_in_month_brutto"].sum()
         assert (r.result_rows, r.amount) == (len(rows), pytest.approx(float(total))), r
         assert (r.report_month in periods) or r.result_rows == 0
-    assert {"create_month_invoice", "std_month_v1", "std_month_v2", None} <= seen
-    assert spark.read.parquet(f"{out}/create_month_invoice").count() > 0
+    assert {"std_month_v1", "std_month_v2", None} <= seen
+    assert spark.read.parquet(f"{out}/std_month_v2").count() > 0
+
+
+def test_the_invoice_is_a_report_type(spark, folder, tmp_path):
+    registry = with_routine(read_lookup(spark, folder, "report_schemas"), "invoice", INVOICE_ROUTINE)
+    requests = spark.createDataFrame([(1, "invoice", dt.date(2025, 3, 1)), (2, "invoice", dt.date(2024, 3, 1))], "request_id long, report_type string, wanted_date date")
+    found = run_requests(R.resolve_versions(requests, registry), jobs._tables(spark, folder), jobs._periods(spark, folder), str(tmp_path / "out")).orderBy("request_id").collect()
+    invoice = jobs.monthly_invoice(spark, folder, "202503").toPandas()
+    assert (found[0].status, found[0].result_rows, found[0].amount) == ("ok", len(invoice), pytest.approx(float(invoice.total.sum())))
+    assert found[0].result_rows > 0 and found[1].status == "no_version"
 
 
 def test_unknown_routines_and_repeated_requests(spark, tmp_path):
@@ -77,8 +89,6 @@ def test_unknown_routines_and_repeated_requests(spark, tmp_path):
         calls.append(sorted(r.report_month for r in months.collect()))
         return months.selectExpr("report_month", "explode(array(1.5, null, 2)) AS fee")
 
-    import datetime as dt
-
     registry = spark.createDataFrame([("fees", dt.date(2024, 1, 1), None), ("odd", dt.date(2024, 1, 1), "Fees "), ("none", dt.date(2024, 1, 1), None)], "type string, from_date date, sql_procedure_name string")
     asked = [(1, "fees", 3), (2, "fees", 3), (3, "odd", 3), (4, "none", 3), (5, "what", 3), (6, "fees", 9), (7, None, 3)]
     requests = spark.createDataFrame([(i, t, dt.date(2024, m, 9)) for i, t, m in asked], "request_id long, report_type string, wanted_date date")
