@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from ipaddress import AddressValueError, IPv6Address
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from timeledger.llm.pii_examples import EXAMPLES
 
 KINDS = ("email", "ip", "card", "phone")
 CHAIN = 64
+BLOCK_CHARS = 1 << 20  # texts decoded together
 CONTEXT = 2  # words on each side of a word with a digit or an at sign
 EMAIL_START = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 EMAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -51,13 +54,24 @@ def is_octet(part: str) -> bool:
     return part.isdecimal() and len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255
 
 
+def is_address(text: str) -> bool:
+    """A dotted IPv4 address, with or without a port, or an IPv6 address; times and ratios are neither."""
+    host = text.partition(":")[0]
+    if host.count(".") == 3:
+        return all(map(is_octet, host.split(".")))
+    try:
+        return bool(IPv6Address(text))
+    except AddressValueError:
+        return False
+
+
 def fits(kind: int, text: str) -> bool:
     """Whether a span has the digits or marks of its kind."""
     digits = NOT_DIGITS.sub("", text)
     if kind == 0:
         return bool(AT_SIGN.search(text)) and "." in text
     if kind == 1:
-        return text.count(":") >= 2 or (text.count(".") == 3 and all(map(is_octet, text.partition(":")[0].split("."))))
+        return is_address(text)
     return 16 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 10 <= len(digits) <= 15
 
 
@@ -86,7 +100,11 @@ def pattern_spans(text: str) -> list[Span]:
 
 @lru_cache(maxsize=100_000)
 def shape_features(shape: str) -> tuple[str, ...]:
-    """What the model sees of a word: its shape with and without run lengths, its ends and marks."""
+    """What the model sees of a word: its shape with and without run lengths, its ends and marks.
+
+    No form of personal data that it learns is longer than 40 characters a word, so shapes
+    count up to there; ends, marks and digits are those of the whole word.
+    """
     short = re.sub(r"(.)\1+", r"\1", shape)
     core = shape.strip(".,;:!?\"'|*#$%&")
     digits, marks = core.count("9"), "".join(sorted(set(re.sub(r"[a-zA-Z9]|[^\x00-\x7f]", "", core))))
@@ -98,38 +116,57 @@ class SpanModel:
     features: dict[str, int]
     weights: ChainWeights
 
-    def spans(self, text: str) -> list[Span]:
-        """Runs of words with the same label, for the words around digits and at signs."""
-        words = [(m.start(), m.end()) for m in WORD.finditer(text)]
-        hinted = np.array([bool(HINT.search(text, a, b)) for a, b in words], bool)
-        if not hinted.any():
-            return []
-        near = np.convolve(hinted, np.ones(2 * CONTEXT + 1), "same") > 0 if len(hinted) > 2 * CONTEXT else np.ones(len(hinted), bool)
-        chosen = np.flatnonzero(near)
-        lengths = np.diff(np.concatenate(([0], np.flatnonzero(np.diff(chosen) > 1) + 1, [len(chosen)])))
-        number: dict[str, int] = {}
-        tokens = np.array([number.setdefault(text[words[i][0] : words[i][1]].translate(SHAPE), len(number)) for i in chosen])
+    def spans(self, texts: list[str]) -> list[list[Span]]:
+        """For each text its runs of words with the same label, looked for around digits and at signs.
+
+        The words of all texts are labelled in one go; a chain never spans two texts.
+        """
+        words: list[tuple[int, int, int]] = []  # text, start, end
+        tokens, lengths, number = [], [], {}
+        for n, text in enumerate(texts):
+            found, last = [m.span() for m in WORD.finditer(text)], -2
+            for hint in (i for i, (a, b) in enumerate(found) if HINT.search(text, a, b)):
+                for i in range(max(hint - CONTEXT, last + 1, 0), min(hint + CONTEXT + 1, len(found))):
+                    if i > last + 1 or last < 0:
+                        lengths.append(0)
+                    lengths[-1] += 1
+                    last, (start, end) = i, found[i]
+                    words.append((n, start, end))
+                    tokens.append(number.setdefault(text[start:end].translate(SHAPE), len(number)))
+        spans: list[list[Span]] = [[] for _ in texts]
+        i = 0
+        labels = self.labels(np.array(tokens), number, np.array(lengths)) if words else []
+        for length in lengths:
+            end_of_run = i + length
+            while i < end_of_run:
+                j = i + 1
+                while j < end_of_run and labels[j] == labels[i]:
+                    j += 1
+                if labels[i]:
+                    n, start, end = words[i][0], words[i][1], words[j - 1][2]
+                    if span := self.trimmed(texts[n], int(labels[i]) - 1, start, end):
+                        spans[n].append(span)
+                i = j
+        return spans
+
+    def labels(self, tokens: np.ndarray, number: dict[str, int], lengths: np.ndarray) -> np.ndarray:
+        """The most probable label of every token, for runs of ``lengths`` tokens; ``number`` maps shapes to tokens."""
         known = [(self.features[f], t) for shape, t in number.items() for f in shape_features(shape) if f in self.features]
         feature, token = np.array(known, np.int64).reshape(-1, 2).T
         places, valid = chain_places(lengths, CHAIN)
         scores = self.weights.token_scores(feature, token, len(number))[tokens[places]]
-        label = np.zeros(len(chosen), np.int64)
+        label = np.zeros(len(tokens), np.int64)
         label[places[valid]] = best_labels(scores, self.weights.transitions, valid)[valid]
-        found, i = [], 0
-        while i < len(chosen):
-            j = i + 1
-            while j < len(chosen) and label[j] == label[i] and chosen[j] == chosen[j - 1] + 1:
-                j += 1
-            if label[i]:
-                start, end = words[chosen[i]][0], words[chosen[j - 1]][1]
-                while end > start and not text[end - 1].isalnum():
-                    end -= 1
-                while start < end and not (text[start].isalnum() or text[start] in "+("):
-                    start += 1
-                if fits(label[i] - 1, text[start:end]):
-                    found.append((int(label[i]) - 1, start, end))
-            i = j
-        return found
+        return label
+
+    @staticmethod
+    def trimmed(text: str, kind: int, start: int, end: int) -> Span | None:
+        """The span without marks around it, if it is one of its kind."""
+        while end > start and not text[end - 1].isalnum():
+            end -= 1
+        while start < end and not (text[start].isalnum() or text[start] in "+("):
+            start += 1
+        return (kind, start, end) if fits(kind, text[start:end]) else None
 
 
 def train(examples: list[str] = EXAMPLES) -> SpanModel:
@@ -152,13 +189,27 @@ def train(examples: list[str] = EXAMPLES) -> SpanModel:
     return SpanModel(features, weights)
 
 
+def spans_of_all(texts: Iterable[str], model: SpanModel) -> Iterator[tuple[list[Span], list[Span]]]:
+    """For each text the patterns' spans, and these with the model's further ones, by kind, then start."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK_CHARS:
+            yield from _block_spans(block, model)
+            block, size = [], 0
+    yield from _block_spans(block, model)
+
+
+def _block_spans(texts: list[str], model: SpanModel) -> Iterator[tuple[list[Span], list[Span]]]:
+    for text, further in zip(texts, model.spans(texts)):
+        base = pattern_spans(text) if HINT.search(text) else []
+        more = [s for s in further if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
+        yield base, sorted(base + more)
+
+
 def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
-    """The patterns' spans, and these with the model's further ones, by kind, then start."""
-    if not HINT.search(text):
-        return [], []
-    base = pattern_spans(text)
-    more = [s for s in model.spans(text) if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
-    return base, sorted(base + more)
+    return next(spans_of_all([text], model))
 
 
 def as_text(spans: list[Span]) -> str:
@@ -188,8 +239,8 @@ def find_personal_data(docs: DataFrame, examples: list[str] = EXAMPLES, id_col:
     def run(batches):
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                base, spans = all_spans(text.as_py() or "", model.value)
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, (base, spans) in zip(batch.column(0).to_pylist(), spans_of_all(texts, model.value)):
                 kinds = [s[0] for s in base]
                 rows.append((doc_id, *map(kinds.count, range(len(KINDS))), hashlib.sha256(as_text(base).encode()).hexdigest(), as_text(spans)))
             columns = zip(*rows) if rows else [[]] * 7
@@ -205,7 +256,9 @@ def redact_personal_data(docs: DataFrame, examples: list[str] = EXAMPLES, text_c
 
     def run(batches):
         for batch in batches:
-            texts = [t if t is None else redacted(t, all_spans(t, model.value)[1]) for t in batch.column(at).to_pylist()]
+            given = batch.column(at).to_pylist()
+            found = spans_of_all((t or "" for t in given), model.value)
+            texts = [t if t is None else redacted(t, spans) for t, (_, spans) in zip(given, found)]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(batch.num_columns)], batch.schema.names)
 
     return docs.mapInArrow(run, docs.schema)
