@@ -31,6 +31,7 @@ from timeledger.plans import validation as V
 from timeledger.plans.csv_ingest import ingest_deliveries
 from timeledger.plans.ingest import IngestOptions, IngestResult, plan_ingest
 from timeledger.plans.lines import feed_lines, run_order
+from timeledger.plans.reissue import loaded_entries, outdated_requests
 from timeledger.plans.report_checks import document_validity
 from timeledger.plans.routines import INVOICE_ROUTINE, run_requests, with_routine
 from timeledger.plans.runner import IngestStopped, run_ingest
@@ -468,6 +469,19 @@ def monthly_report_xml_validity(spark: SparkSession, folder: str) -> DataFrame:
     return document_validity(publish_month_reports(spark, folder), payroll, periods)
 
 
+def reissue_outdated_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Find requests answered before all timesheets of their month were loaded, and write those months' documents anew."""
+    run, t, periods = ingested(spark, folder), _tables(spark, folder), _periods(spark, folder)
+    made = read_lookup(spark, folder, "report_requests")
+    resolved = R.resolve_versions(made, read_lookup(spark, folder, "report_schemas")).where("version IS NOT NULL")
+    answered = made.join(resolved.select("request_id"), "request_id").select("request_id", F.date_format("wanted_date", "yyyyMM").alias("report_month"), "requested_at")
+    entries = loaded_entries(t["month_work"], t["employees"], t["projects"], periods, run.state.order)
+    outdated = Workspace(spark, name="reissue").save("outdated_requests", outdated_requests(answered, entries))
+    months = periods.join(F.broadcast(outdated.select("report_month").distinct()), "report_month", "left_semi")
+    R.write_month_documents(R.month_documents(t["month_work"], t["employees"], t["projects"], months), out or scratch_path(spark, "reissued-reports"))
+    return outdated
+
+
 def run_registered_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Register the client invoice as a report type, then run the routine behind each request."""
     registry = Workspace(spark, name="registry").save("report_schemas", with_routine(read_lookup(spark, folder, "report_schemas"), "invoice", INVOICE_ROUTINE))
