@@ -13,6 +13,8 @@ How a batch is encoded:
   pieces lie in one flat array. Each round finds the lowest-ranked pair of every
   piece, merges it, and looks up only the pairs that the merges changed, by
   binary search over the sorted pair keys.
+* Characters that Python's tables don't know yet may be letters to the library, so it
+  splits the few chunks that hold them.
 
 Null texts count as empty; an empty text has no ids and decodes to an empty
 text. Repeated documents give repeated rows. Very long texts are read in blocks.
@@ -24,11 +26,14 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from timeledger.llm.words import utf8_values, word_blocks
 
@@ -58,6 +63,14 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
+@cache
+def unassigned() -> regex.Pattern:
+    """Finds characters that this Python's Unicode tables have no entry for."""
+    codes = (c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn")
+    ranges = [[c for _, c in run] for _, run in groupby(enumerate(codes), lambda x: x[1] - x[0])]
+    return regex.compile("[" + "".join(f"\\U{r[0]:08x}-\\U{r[-1]:08x}" for r in ranges) + "]")
+
+
 class WordBPE:
     """Encoder and decoder for one vocabulary file's content."""
 
@@ -65,6 +78,8 @@ class WordBPE:
         spec = json.loads(vocabulary_json)
         vocab = spec["model"]["vocab"]
         self.memo_words, self.batch_words = memo_words, batch_words
+        library = Tokenizer.from_str(vocabulary_json)
+        self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) + ")") if self.specials else None
         self.tokens = {i: t.encode() for t, i in vocab.items()} | {i: t.encode() for t, i in self.specials.items()}
@@ -157,6 +172,9 @@ class WordBPE:
         """
         text = b"\n".join(chunks).decode("utf-8", "replace")
         if not text.isascii():
+            rare = [bool(unassigned().search(line)) for line in text.split("\n")] if unassigned().search(text) else []
+            if any(rare):
+                return self._pieces_with_rare(chunks, rare)
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() would pick a final sigma by context
         pieces = PIECES.findall(text.lower())
         line_end = np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))
@@ -164,6 +182,20 @@ class WordBPE:
         counts = np.diff(upto, prepend=-1) - 1
         return [p for p in pieces if p != "\n"], counts
 
+    def _pieces_with_rare(self, chunks: list[bytes], rare: list[bool]) -> tuple[list[str], np.ndarray]:
+        """The same where the library splits the chunks marked as ``rare``."""
+        common, sizes = self._pieces([c for c, r in zip(chunks, rare) if not r]) if not all(rare) else ([], [])
+        common, sizes, pieces, counts = iter(common), iter(sizes), [], []
+        for chunk, is_rare in zip(chunks, rare):
+            if is_rare:
+                text = self.normalizer.normalize_str(chunk.decode("utf-8", "replace"))
+                found = [text[a:b] for _, (a, b) in self.pre_tokenizer.pre_tokenize_str(text)]
+            else:
+                found = list(islice(common, int(next(sizes))))
+            pieces += found
+            counts.append(len(found))
+        return pieces, np.array(counts, np.int64)
+
     def _learn(self, chunks: list[bytes]) -> None:
         """Add chunks that are not in the memo."""
         special = [c for c in chunks if b"<|" in c and self.special_pattern and self.special_pattern.search(c.decode("utf-8", "replace"))]
