@@ -29,12 +29,6 @@ def parse_date(text: Column | str) -> Column:
     )
 
 
-def date_rejected(text: Column | str) -> Column:
-    """True when non-NULL text is not an accepted date."""
-    text = F.col(text) if isinstance(text, str) else text
-    return text.isNotNull() & parse_date(text).isNull()
-
-
 def parse_report_month(month: str):
     """Turn a ``yyyyMM`` report month into ``(first_day, first_day_of_next_month)``.
 

@@ -35,11 +35,6 @@ def repeated_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return lines.join(groups, list(key), "left_semi")
 
 
-def row_check(lines: DataFrame, failing: Column) -> DataFrame:
-    """Lines for which the predicate ``failing`` is true."""
-    return lines.filter(failing)
-
-
 def single_value(lines: DataFrame, group: Sequence[str], expr: Column, name: str = "_v") -> DataFrame:
     """Groups where ``expr`` takes two or more distinct non-NULL values.
 

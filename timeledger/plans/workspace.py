@@ -32,9 +32,6 @@ class Workspace:
         reader = self.spark.read.schema(df.schema) if partition_by else self.spark.read  # partition values keep their type
         return reader.parquet(self.path(name))
 
-    def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()

@@ -120,5 +120,3 @@ EMPLOYEES_COLUMNS = (
     "position", "salary_per_hour", "employment_date", "batch_id",
 )
 MONTH_WORK_COLUMNS = ("id", "employee_id", "pesel", "project_id", "project_name", "date", "hours_worked", "batch_id")
-
-DECIMAL_NUMBER = T.DecimalType(12, 4)
