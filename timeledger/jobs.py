@@ -365,7 +365,7 @@ def stream_landing_dedup(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     root = scratch_path(spark, "landing")
     land_deduplicated(spark, feed_stream(spark, folder, "work"), f"{root}/work_feed", f"{root}/_streams/work_feed")
-    return spark.read.parquet(f"{root}/work_feed").select("line_id", "batch_id", "date", "pesel", "project_name", "hours_worked")
+    return spark.read.schema(FEED_SPECS["work"].schema).parquet(f"{root}/work_feed").select(*FEED_SPECS["work"].schema.fieldNames())
 
 
 def _streamed(spark: SparkSession, folder: str) -> str:
@@ -456,8 +456,9 @@ def generate_requested_reports(spark: SparkSession, folder: str, out: str | None
     t = _tables(spark, folder)
     resolved = R.resolve_versions(read_lookup(spark, folder, "report_requests"), read_lookup(spark, folder, "report_schemas"))
     periods = _periods(spark, folder)
-    answers = R.answer_requests(resolved, R.month_report_sizes(t["month_work"], t["employees"], t["projects"], periods))
-    documents = R.requested_documents(answers, t["month_work"], t["employees"], t["projects"], periods, routines or {})
+    payroll = Workspace(spark, name="payroll").save("payroll", R.payroll_exact_all_months(t["month_work"], t["employees"], t["projects"], periods))
+    answers = R.answer_requests(resolved, R.payroll_sizes(payroll, periods))
+    documents = R.requested_documents(answers, payroll, t["month_work"], t["employees"], t["projects"], periods, routines or {})
     R.write_month_documents(documents, out or scratch_path(spark, "requested-reports"), ["version", "report_month"])
     return answers
 

@@ -160,7 +160,12 @@ def monthly_report_xml(month_work: DataFrame, employees: DataFrame, projects: Da
 
 def month_documents(month_work: DataFrame, employees: DataFrame, projects: DataFrame, periods: DataFrame) -> DataFrame:
     """One XML monthly work report per period, projects in code-point order of name."""
-    elems = project_elements(payroll_exact_all_months(month_work, employees, projects, periods), ["report_month"])
+    return payroll_documents(payroll_exact_all_months(month_work, employees, projects, periods), periods)
+
+
+def payroll_documents(payroll_exact: DataFrame, periods: DataFrame) -> DataFrame:
+    """The documents of ``periods`` from the payroll of all months."""
+    elems = project_elements(payroll_exact.join(F.broadcast(periods), "report_month", "left_semi"), ["report_month"])
     docs = elems.groupBy("report_month").agg(
         F.array_sort(F.collect_list(F.struct("project_name", "xml"))).alias("_ps"),
         F.count("*").alias("projects"),
@@ -183,8 +188,12 @@ def month_documents(month_work: DataFrame, employees: DataFrame, projects: DataF
 
 def month_report_sizes(month_work: DataFrame, employees: DataFrame, projects: DataFrame, periods: DataFrame) -> DataFrame:
     """Per period: project and work_entry elements its month document holds."""
-    pay = payroll_exact_all_months(month_work, employees, projects, periods)
-    counted = pay.groupBy("report_month").agg(
+    return payroll_sizes(payroll_exact_all_months(month_work, employees, projects, periods), periods)
+
+
+def payroll_sizes(payroll_exact: DataFrame, periods: DataFrame) -> DataFrame:
+    """The same from the payroll of all months."""
+    counted = payroll_exact.groupBy("report_month").agg(
         F.count_distinct("project_name").alias("projects"), F.count("pesel").alias("entries")
     )
     return periods.join(counted, "report_month", "left").select(
@@ -264,12 +273,12 @@ def resolve_versions(requests: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def requested_documents(
-    answers: DataFrame, month_work: DataFrame, employees: DataFrame, projects: DataFrame, periods: DataFrame, routines: Mapping[str, Routine]
+    answers: DataFrame, payroll_exact: DataFrame, month_work: DataFrame, employees: DataFrame, projects: DataFrame, periods: DataFrame, routines: Mapping[str, Routine]
 ) -> DataFrame:
     """The document of every answered ``version`` and ``report_month`` within ``periods``.
 
     A version named in ``routines`` is made by that function, any other one is the
-    month report.
+    month report, which follows from the payroll of all months.
     """
     asked = answers.filter(F.col("status") == "ok").select("version", "report_month").distinct()
 
@@ -277,7 +286,8 @@ def requested_documents(
         months = periods.join(F.broadcast(chosen), "report_month", "left_semi")  # at most versions times months
         return chosen.join(routine(month_work, employees, projects, months), "report_month").select("version", "report_month", "document")
 
-    documents = made_by(month_documents, asked.filter(~F.col("version").isin(*routines)) if routines else asked)
+    month_report = lambda _work, _employees, _projects, months: payroll_documents(payroll_exact, months)
+    documents = made_by(month_report, asked.filter(~F.col("version").isin(*routines)) if routines else asked)
     for name, routine in routines.items():
         documents = documents.union(made_by(routine, asked.filter(F.col("version") == name)))
     return documents

@@ -31,9 +31,11 @@ def _land_files(root: str):
 
     def land(files: DataFrame, _: int) -> None:
         spark, path = files.sparkSession, f"{root}/landing/lines"
-        known = spark.read.schema(LINES).parquet(path).groupBy("file_id").agg(F.max("line_id").alias("last"))
-        start = known.agg(F.coalesce(F.max("last") + 1, F.lit(0))).first()[0]
-        new = files.dropDuplicates(["file_id"]).join(known.select("file_id"), "file_id", "left_anti")
+        lines = spark.read.schema(LINES).parquet(path)
+        start = lines.agg(F.coalesce(F.max("line_id") + 1, F.lit(0))).first()[0]
+        batches = [r.batch_id for r in files.select("batch_id").distinct().collect()]  # at most one per delivery
+        known = lines.where(F.col("batch_id").isin(*batches)).select("file_id").distinct()
+        new = files.dropDuplicates(["file_id"]).join(known, "file_id", "left_anti")
         parse_files(new).withColumn("line_id", F.monotonically_increasing_id() + start).write.mode("append").partitionBy("feed", "batch_id").parquet(path)
         files.drop("content").write.mode("append").parquet(f"{root}/landing/arrivals")
 
