@@ -15,7 +15,7 @@ def vocabulary():
 
 
 def test_ids_of_characters_unknown_to_python(vocabulary):
-    rare = [chr(c) for c in range(0x33480) if unassigned().match(chr(c))]
+    rare = [chr(c) for c in range(0x33480) if unassigned()[c]]
     texts = [f"a{c}b {c}{c}1 é" for c in rare]
     library, encoder = Tokenizer.from_str(vocabulary), WordBPE(vocabulary)
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]

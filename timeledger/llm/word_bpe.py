@@ -27,7 +27,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +64,9 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
 
 
 @cache
-def unassigned() -> regex.Pattern:
-    """Finds characters that this Python's Unicode tables have no entry for."""
-    codes = (c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn")
-    ranges = [[c for _, c in run] for _, run in groupby(enumerate(codes), lambda x: x[1] - x[0])]
-    return regex.compile("[" + "".join(f"\\U{r[0]:08x}-\\U{r[-1]:08x}" for r in ranges) + "]")
+def unassigned() -> np.ndarray:
+    """For each code point, whether this Python's Unicode tables lack it."""
+    return np.fromiter((unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)), bool, 0x110000)
 
 
 class WordBPE:
@@ -172,9 +170,12 @@ class WordBPE:
         """
         text = b"\n".join(chunks).decode("utf-8", "replace")
         if not text.isascii():
-            rare = [bool(unassigned().search(line)) for line in text.split("\n")] if unassigned().search(text) else []
-            if any(rare):
-                return self._pieces_with_rare(chunks, rare)
+            codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            found = np.flatnonzero(unassigned()[codes])
+            if len(found):
+                rare = np.zeros(len(chunks), bool)
+                rare[np.searchsorted(np.flatnonzero(codes == ord("\n")), found)] = True
+                return self._pieces_with_rare(chunks, rare.tolist())
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() would pick a final sigma by context
         pieces = PIECES.findall(text.lower())
         line_end = np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))
