@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from timeledger.operators.firsts import choose_among_repeats, first_of_nearly_unique
 from timeledger.plans.lines import parsed_lines, run_order
 from timeledger.schemas import FEED_SPECS, LOOKUPS
+from timeledger.streaming.landing import append_new
 
 
 def _work_lines(spark, ids):
@@ -28,3 +29,12 @@ def test_only_rows_with_repeated_keys_are_compared(spark):
     assert seen == [4]  # those with a null key
     first = first_of_nearly_unique(rows, ["k"], ["at"])
     assert first.count() == 97 and first.where("k IS NULL").first()["at"] == -99
+
+
+def test_landed_lines_are_appended_once_in_delivery_order(spark, tmp_path):
+    path = str(tmp_path / "work_feed")
+    append_new(_work_lines(spark, [*range(100), 5]), path, "line_id")
+    first = [r.line_id for r in spark.read.parquet(path).collect()]
+    assert sorted(first) == list(range(100)) and [i for i in first if i != 5] == [i for i in range(100) if i != 5]
+    append_new(_work_lines(spark, range(90, 110)), path, "line_id")
+    assert sorted(r.line_id for r in spark.read.parquet(path).collect()) == list(range(110))

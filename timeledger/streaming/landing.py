@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeledger.operators.broadcast import checked_broadcast, release_checked
+from timeledger.operators.firsts import choose_among_repeats
 from timeledger.schemas import FEED_SPECS, LOOKUPS
 
 
@@ -61,15 +63,16 @@ def land_deduplicated(spark: SparkSession, lines: DataFrame, out_path: str, chec
 
 def append_new(rows: DataFrame, path: str, key: str) -> None:
     """Append the rows whose ``key`` the table lacks, each once; rows of one key share their ``batch_id``."""
-    kept = rows.persist()
-    try:
-        kept.limit(0).write.mode("append").partitionBy("batch_id").parquet(path)  # the table may be new
-        batches = [r.batch_id for r in kept.select("batch_id").distinct().collect()]  # at most one per delivery
-        landed = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("batch_id").isin(*batches) | F.col("batch_id").isNull())
-        new = kept.dropDuplicates([key]).join(landed.select(key), key, "left_anti")
-        new.select(*rows.columns).write.mode("append").partitionBy("batch_id").parquet(path)
-    finally:
-        kept.unpersist()
+    rows.limit(0).write.mode("append").partitionBy("batch_id").parquet(path)  # the table may be new
+    batches = [r.batch_id for r in rows.select("batch_id").distinct().collect()]  # at most one per delivery
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("batch_id").isin(*batches) | F.col("batch_id").isNull())
+    new = choose_among_repeats(rows, [key], lambda some: some.dropDuplicates([key]))
+    if not landed.isEmpty():
+        # Only keys are shuffled to find what is there already, which is little as a rule.
+        known = rows.select(key).join(landed.select(key), key, "left_semi").distinct()
+        new = new.join(checked_broadcast(known), key, "left_anti")
+    new.select(*rows.columns).write.mode("append").partitionBy("batch_id").parquet(path)
+    release_checked()
 
 
 def land_stream(rows: DataFrame, out_path: str, checkpoint: str) -> None:
