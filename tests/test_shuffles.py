@@ -1,11 +1,14 @@
 """Steps over many rows shuffle only what has to meet, and leave no shuffle files behind."""
 
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from timeledger.operators.firsts import choose_among_repeats, first_of_nearly_unique
 from timeledger.plans.lines import parsed_lines, run_order
+from timeledger.plans.workspace import Workspace
 from timeledger.schemas import FEED_SPECS, LOOKUPS
+from timeledger.session import configure
 from timeledger.streaming.landing import append_new
 
 
@@ -38,3 +41,12 @@ def test_landed_lines_are_appended_once_in_delivery_order(spark, tmp_path):
     assert sorted(first) == list(range(100)) and [i for i in first if i != 5] == [i for i in range(100) if i != 5]
     append_new(_work_lines(spark, range(90, 110)), path, "line_id")
     assert sorted(r.line_id for r in spark.read.parquet(path).collect()) == list(range(110))
+
+
+def test_a_saved_stage_leaves_no_shuffle_files(spark):
+    configure(spark)
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {str(f) for d in disks for f in Path(d.getPath()).rglob("shuffle_*.data")}
+    before = files()
+    Workspace(spark, name="stage").save("counts", spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert not files() - before
