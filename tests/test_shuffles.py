@@ -5,7 +5,9 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from timeledger.operators.firsts import choose_among_repeats, first_of_nearly_unique
-from timeledger.plans.lines import parsed_lines, run_order
+from timeledger.plans.ingest import _in_load_order
+from timeledger.plans.lines import parsed_lines, run_order, with_parsed, with_texts_parsed_once
+from timeledger.plans.validation import days_worked, with_repeated_days
 from timeledger.plans.workspace import Workspace
 from timeledger.schemas import FEED_SPECS, LOOKUPS
 from timeledger.session import configure
@@ -50,3 +52,36 @@ def test_a_saved_stage_leaves_no_shuffle_files(spark):
     before = files()
     Workspace(spark, name="stage").save("counts", spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
     assert not files() - before
+
+
+def _dated(spark, rows):
+    """Made-up parsed timesheet lines: (line_id, batch_id, pesel, date)."""
+    lines = spark.createDataFrame(rows, "line_id long, batch_id long, pesel string, date string")
+    return lines.withColumn("seq", F.col("batch_id").cast("int")).withColumn("date_value", F.col("date").cast("date"))
+
+
+def test_each_different_text_is_parsed_once_with_the_same_values(spark):
+    texts = [("2024-06-03", "7,5"), ("5/3/2024", " 8"), ("31.02.2024", "eight"), (None, None), ("2024-06-03", "7,5")]
+    lines = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "line_id long, date string, hours_worked string")
+    looked_up = with_texts_parsed_once(lines, lines, "work")
+    values = ["line_id", "date_value", "hours_worked_value"]
+    assert sorted(looked_up.select(*values).collect()) == sorted(with_parsed(lines, "work").select(*values).collect())
+    assert "try_to_date" not in looked_up._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+
+
+def test_days_shuffle_one_row_per_employee_and_batch(spark):
+    june = [(i, 1, "a", f"2024-06-{i:02d}") for i in range(1, 31)]
+    lines = _dated(spark, [*june, (40, 1, "b", "2024-06-05"), (41, 1, "b", "2024-06-05"), (42, 1, "b", None), (43, 2, "a", "1969-12-31"), (44, 2, "a", "1969-12-31")])
+    days = days_worked(lines)
+    assert days.count() == 5  # the 64 days from 2024-04-21 end within June
+    repeated = with_repeated_days(lines, days, ["batch_id", "pesel"])
+    assert sorted(r.line_id for r in repeated.collect()) == [40, 41, 43, 44]
+    assert with_repeated_days(lines.where("line_id < 40"), days.where("batch_id = 1 AND pesel = 'a'"), ["pesel"]).isEmpty()
+
+
+def test_rows_are_placed_in_load_order_however_their_ids_are_spread(spark):
+    ids = [(i, 2, "a", None) for i in (1, 2, 3, 10**12)] + [(i, 1, "a", None) for i in range(50, 90)] + [(7, 3, "a", None)]
+    lines = _dated(spark, ids)
+    rows, tasks = _in_load_order(lines.select(F.col("seq").alias("first_seq"), "line_id"), lines)
+    places = [r["_place"] for r in rows.orderBy("first_seq", "line_id").collect()]
+    assert places == sorted(places) and places[0] == 0 and places[-1] < tasks and len(set(places)) > 1
