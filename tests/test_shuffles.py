@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from timeledger.operators.firsts import choose_among_repeats, first_of_nearly_unique
+from timeledger.operators.firsts import choose_among_repeats, first_of_nearly_unique, near_repeated_numbers
 from timeledger.plans.ingest import _in_load_order
 from timeledger.plans.lines import parsed_lines, run_order, with_parsed, with_texts_parsed_once
 from timeledger.plans.validation import days_worked, with_repeated_days
@@ -36,6 +36,19 @@ def test_only_rows_with_repeated_keys_are_compared(spark):
     assert first.count() == 97 and first.where("k IS NULL").first()["at"] == -99
 
 
+def test_numbers_in_sequence_shuffle_as_one_row_for_64(spark):
+    ids = [*range(1000), 70, 10**15, None, -5, -5]
+    rows = spark.createDataFrame([(i,) for i in ids], "line_id long").coalesce(1)
+    near = sorted(-(10**9) if r.line_id is None else r.line_id for r in near_repeated_numbers(rows, "line_id").collect())
+    assert near == [-(10**9), -5, -5, *range(64, 71), 70, *range(71, 128)]
+
+
+def test_landed_tables_take_no_more_room_than_plain_columns(spark, tmp_path):
+    """Line numbers in sequence and repeated texts are stored as differences and dictionaries."""
+    append_new(_work_lines(spark, range(20_000)).withColumn("pesel", F.lit("1")), str(tmp_path / "work_feed"), "line_id")
+    assert sum(f.stat().st_size for f in (tmp_path / "work_feed").rglob("*.parquet")) < 20_000
+
+
 def test_landed_lines_are_appended_once_in_delivery_order(spark, tmp_path):
     path = str(tmp_path / "work_feed")
     append_new(_work_lines(spark, [*range(100), 5]), path, "line_id")

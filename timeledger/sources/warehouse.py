@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timeledger.session import COMPACT
+
 PARTITIONS = {"month_work": ["month", "batch_id"]}
 # Tables with at most a few rows per batch and feed.
 SMALL = {"error_log", "load_log", "ingest_status", "dropped_work_lines", "refusal_alerts", "landed_sizes"}
@@ -105,7 +107,7 @@ class Warehouse:
             # A handful of rows per batch: one file per batch partition.
             df = df.repartition("batch_id")
         df = df.withColumn("run", F.lit(run))
-        df.write.mode("append").partitionBy("run", *PARTITIONS.get(table, ["batch_id"])).parquet(self.path(table))
+        df.write.mode("append").options(**COMPACT).partitionBy("run", *PARTITIONS.get(table, ["batch_id"])).parquet(self.path(table))
         self._save_schema(table, run, df.schema)
 
 

@@ -68,7 +68,7 @@ def stream_ingest(spark: SparkSession, landing_folder: str, root: str, options:
         done, arrived = Warehouse(spark, root).read("ingest_status"), landed_batches(manifest, feeds)
         if done is not None:
             arrived = manifest.join(F.broadcast(arrived.select("batch_id").union(done.select("batch_id")).distinct()), "batch_id", "left_semi")
-    status = run_ingest(spark, Landing(arrived, read_lookup(spark, landing_folder, "departments"), feeds), root, options, reopen=True)
+    status = run_ingest(spark, Landing(arrived, read_lookup(spark, landing_folder, "departments"), feeds, distinct=True), root, options, reopen=True)
     return status.select(*STATUS_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from timeledger.operators.broadcast import checked_broadcast, release_checked
 from timeledger.operators.firsts import choose_among_repeats
 from timeledger.schemas import FEED_SPECS, LOOKUPS
+from timeledger.session import COMPACT
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -71,7 +72,7 @@ def append_new(rows: DataFrame, path: str, key: str) -> None:
         # Only keys are shuffled to find what is there already, which is little as a rule.
         known = rows.select(key).join(landed.select(key), key, "left_semi").distinct()
         new = new.join(checked_broadcast(known), key, "left_anti")
-    new.select(*rows.columns).write.mode("append").partitionBy("batch_id").parquet(path)
+    new.select(*rows.columns).write.mode("append").options(**COMPACT).partitionBy("batch_id").parquet(path)
     release_checked()
 
 
