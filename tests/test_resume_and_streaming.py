@@ -5,6 +5,7 @@ import uuid
 import pytest
 from tests.conftest import data_dir
 from timeledger.plans.runner import IngestStopped, run_ingest, warehouse_tables
+from timeledger.plans.workspace import Workspace
 from timeledger.sources.landing import Landing
 from timeledger.session import checkpoint_root
 from timeledger.sources.warehouse import Warehouse
@@ -50,6 +51,27 @@ def test_resume_after_stop(spark, landing, clean, stop_after):
     assert _snapshot(spark, root) == clean
 
 
+def test_a_run_started_again_goes_on_from_finished_stages(spark, landing, clean, monkeypatch):
+    root, saved = _fresh(spark, "go-on"), []
+    save = Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda self, name, *rest: saved.append(name) or save(self, name, *rest))
+    with pytest.raises(IngestStopped):
+        run_ingest(spark, landing[0], root, stop_after="clients")
+    assert "lines_work" in saved and "numbered_month_work" in saved
+    saved.clear()
+    run_ingest(spark, landing[0], root)
+    assert not saved and _snapshot(spark, root) == clean
+
+
+def test_a_run_started_again_on_other_input_starts_over(spark, landing, clean):
+    root, (full, manifest) = _fresh(spark, "other-input"), landing
+    first = manifest.orderBy("run_at", "batch_id").limit(6)
+    with pytest.raises(IngestStopped):
+        run_ingest(spark, Landing(first, full.departments, full.feeds), root, stop_after="clients")
+    run_ingest(spark, full, root)
+    assert _snapshot(spark, root) == clean
+
+
 def test_rerun_changes_nothing(spark, landing, clean):
     root = _fresh(spark, "rerun")
     run_ingest(spark, landing[0], root)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,16 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def file_versions(self, tables: Iterable[DataFrame]) -> list[tuple]:
+        """The files that ``tables`` are read from, with their sizes and times of change."""
+        uri = self.spark.sparkContext._jvm.java.net.URI
+        found = []
+        for name in sorted({name for rows in tables for name in rows.inputFiles()}):
+            p, fs = self._fs(uri(name))
+            status = fs.getFileStatus(p)
+            found.append((name, status.getLen(), status.getModificationTime()))
+        return found
+
     def committed_runs(self) -> list[str]:
         """Ids of the finished runs; their number is that of runs, not of rows."""
         p, fs = self._fs(f"{self.root}/_commits")
