@@ -72,6 +72,13 @@ def test_a_run_started_again_on_other_input_starts_over(spark, landing, clean):
     assert _snapshot(spark, root) == clean
 
 
+def test_stored_load_details_hold_their_labels(spark, landing):
+    """Warehouses written earlier keep labels as text, so later runs have to as well."""
+    root = _fresh(spark, "labels")
+    run_ingest(spark, landing[0], root)
+    assert set(Warehouse(spark, root).read("load_details").columns) == {"log_id", "batch_id", "feed", "label"}
+
+
 def test_rerun_changes_nothing(spark, landing, clean):
     root = _fresh(spark, "rerun")
     run_ingest(spark, landing[0], root)
