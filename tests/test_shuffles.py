@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from timeledger.operators.firsts import choose_among_repeats, first_of_nearly_unique, near_repeated_numbers
 from timeledger.plans.ingest import _in_load_order
 from timeledger.plans.lines import parsed_lines, run_order, with_parsed, with_texts_parsed_once
-from timeledger.plans.validation import days_worked, with_repeated_days
+from timeledger.plans.validation import RunState, dates_worked, days_worked, empty_file, with_repeated_days, work_mixed_months
 from timeledger.plans.workspace import Workspace
 from timeledger.schemas import FEED_SPECS, LOOKUPS
 from timeledger.session import configure
@@ -98,3 +98,14 @@ def test_rows_are_placed_in_load_order_however_their_ids_are_spread(spark):
     rows, tasks = _in_load_order(lines.select(F.col("seq").alias("first_seq"), "line_id"), lines)
     places = [r["_place"] for r in rows.orderBy("first_seq", "line_id").collect()]
     assert places == sorted(places) and places[0] == 0 and places[-1] < tasks and len(set(places)) > 1
+
+
+def test_dates_of_a_batch_come_from_its_days(spark):
+    dates = ["1969-12-31", "1970-01-01", "2024-06-30", "2024-07-01", "2024-07-01", None]
+    lines = _dated(spark, [(i, 1 + i // 4, "a", day) for i, day in enumerate(dates)])
+    days = days_worked(lines)
+    want = sorted(tuple(r) for r in lines.where("date IS NOT NULL").select("batch_id", "date_value").distinct().collect())
+    assert sorted(tuple(r) for r in dates_worked(days).collect()) == want
+    state = RunState(order=lines.select("batch_id").distinct(), departments=None, lines={"work": lines.where("false")}, references={("work", "pesel"): days})
+    assert {r.batch_id for r in work_mixed_months(state).collect()} == {1}
+    assert empty_file("work")(state).isEmpty()
