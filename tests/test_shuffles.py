@@ -5,6 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from timeledger.operators.firsts import choose_among_repeats, first_of_nearly_unique, near_repeated_numbers
+from timeledger.plans.analytics import approx_daily_hours_quantiles
 from timeledger.plans.ingest import _in_load_order
 from timeledger.plans.lines import parsed_lines, run_order, with_parsed, with_texts_parsed_once
 from timeledger.plans.validation import RunState, dates_worked, days_worked, empty_file, with_repeated_days, work_mixed_months
@@ -109,3 +110,11 @@ def test_dates_of_a_batch_come_from_its_days(spark):
     state = RunState(order=lines.select("batch_id").distinct(), departments=None, lines={"work": lines.where("false")}, references={("work", "pesel"): days})
     assert {r.batch_id for r in work_mixed_months(state).collect()} == {1}
     assert empty_file("work")(state).isEmpty()
+
+
+def test_hours_are_counted_before_they_are_ranked(spark):
+    hours = [("a", h) for h in ["8", "8", "4", "7.5", None]] + [("b", str(h)) for h in range(1, 11)]
+    work = spark.createDataFrame(hours, "project_name string, hours string").select("project_name", F.col("hours").cast("decimal(12,4)").alias("hours_worked"))
+    found = approx_daily_hours_quantiles(work)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 5, 7.5, 8.0), ("b", 10, 5.0, 9.0)]
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ to one row per employee and group before it joins the rate table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeledger.plans.reports import net_pay
@@ -78,12 +78,20 @@ def approx_project_staffing(month_work: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-def approx_daily_hours_quantiles(month_work: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median and 90th percentile of hours per timesheet row, per project (sketch-based)."""
-    q = F.percentile_approx(F.col("hours_worked").cast("double"), [0.5, 0.9], accuracy)
-    return month_work.groupBy("project_name").agg(F.count("*").alias("rows"), q.alias("_q")).select(
-        "project_name", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
-    )
+def approx_daily_hours_quantiles(month_work: DataFrame) -> DataFrame:
+    """Median and 90th percentile of hours per timesheet row, per project.
+
+    Hours repeat a lot, so rows are first counted per project and hours. The counts give
+    the exact ranks, for which a sketch would have to take in every row.
+    """
+    counts = month_work.groupBy("project_name", "hours_worked").agg(F.count("*").alias("_rows"), F.count("hours_worked").alias("_known"))
+    project = Window.partitionBy("project_name")
+    ranked = counts.select("*", F.sum("_known").over(project.orderBy("hours_worked")).alias("_rank"), F.sum("_known").over(project).alias("_of"))
+
+    def at(percent: int) -> Column:
+        return F.min(F.when(F.col("_rank") * 100 >= F.col("_of") * percent, F.col("hours_worked"))).cast("double")
+
+    return ranked.groupBy("project_name").agg(F.sum("_rows").alias("rows"), at(50).alias("p50"), at(90).alias("p90"))
 
 
 def headcount_by_department(employees: DataFrame, departments: DataFrame, periods: DataFrame) -> DataFrame:
