@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from timeledger.operators.firsts import choose_among_repeats, first_of_nearly_unique, near_repeated_numbers
-from timeledger.plans.analytics import approx_daily_hours_quantiles
+from timeledger.plans.analytics import _changes, approx_daily_hours_quantiles
 from timeledger.plans.ingest import _in_load_order
 from timeledger.plans.lines import parsed_lines, run_order, with_parsed, with_texts_parsed_once
 from timeledger.plans.validation import RunState, dates_worked, days_worked, empty_file, with_repeated_days, work_mixed_months
@@ -118,3 +118,11 @@ def test_hours_are_counted_before_they_are_ranked(spark):
     found = approx_daily_hours_quantiles(work)
     assert sorted(tuple(r) for r in found.collect()) == [("a", 5, 7.5, 8.0), ("b", 10, 5.0, 9.0)]
     assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changes_are_grouped_before_they_are_split_by_column(spark):
+    lines = spark.createDataFrame([(1, 10, "k", "x", "1"), (2, 20, "k", "y", "1"), (3, 30, "k", "x", None)], "seq int, batch_id long, key string, a string, b string")
+    found = _changes("client", lines.selectExpr("*", "1 AS _fseq", "'x' AS _old_a", "'1' AS _old_b"), [("a", "a"), ("b", "b")], F.col("key"))
+    assert sorted(tuple(r) for r in found.collect()) == [("client", "k", "a", 20, "x"), ("client", "k", "b", 30, None)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")

@@ -183,27 +183,26 @@ def ignored_attribute_changes(accepted_lines: dict[str, DataFrame], clients: Dat
 def _changes(feed: str, joined: DataFrame, compare: list[tuple[str, str]], key_text) -> DataFrame:
     """``compare`` pairs a line column with the value compared to ``_old_<column>``.
 
-    The raw text of the column is what ``latest_value`` reports.
+    The raw text of the column is what ``latest_value`` reports. Lines are grouped
+    as they are; only each key's result is split into a row per column.
     """
     later = joined.filter(F.col("seq") >= F.col("_fseq"))
+
+    def first_change(column: str, new: str) -> Column:
+        differs = (F.col("seq") > F.col("_fseq")) & ~F.col(new).eqNullSafe(F.col(f"_old_{column}"))
+        return F.min(F.when(differs, F.struct("seq", "batch_id"))).alias(f"_first_{column}")
+
+    texts = F.struct(*[column for column, _ in compare])
+    per_key = later.groupBy(key_text.alias("key_text")).agg(*[first_change(*pair) for pair in compare], F.max_by(texts, "seq").alias("_latest"))
     items = F.array(*[
         F.struct(
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("raw"),
-            ((F.col("seq") > F.col("_fseq")) & ~F.col(new).eqNullSafe(F.col(f"_old_{column}"))).alias("differs"),
+            F.lit(column).alias("column_name"), F.col(f"_first_{column}.batch_id").alias("first_batch_id"),
+            F.col(f"_latest.{column}").alias("latest_value"),
         )
-        for column, new in compare
+        for column, _ in compare
     ])
-    per = later.select(F.lit(feed).alias("feed"), key_text.alias("key_text"), "seq", "batch_id", F.inline(items))
-    return (
-        per.groupBy("feed", "key_text", "column_name")
-        .agg(
-            F.min(F.when(F.col("differs"), F.struct("seq", "batch_id"))).alias("_first"),
-            F.max_by("raw", "seq").alias("latest_value"),
-        )
-        .filter(F.col("_first").isNotNull())
-        .select("feed", "key_text", "column_name", F.col("_first.batch_id").alias("first_batch_id"), "latest_value")
-    )
+    changed = F.filter(items, lambda item: item["first_batch_id"].isNotNull())
+    return per_key.select(F.lit(feed).alias("feed"), "key_text", F.inline(changed))
 
 
 def refusal_alerts(error_log: DataFrame, error_details: DataFrame) -> DataFrame:
